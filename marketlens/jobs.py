@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.model import DELIVERED_STATUSES, FAILED_STATUSES, RAW_TABLES
 from marketlens.operators import preview
-from marketlens.plans import failures, quality, reports, sales
+from marketlens.plans import failures, quality, reports, risk, runs, sales, segments
+from marketlens.session import scratch_path
 from marketlens.sources.tables import TableFolder
 
 
@@ -150,8 +151,12 @@ def top_never_delivered_products(spark, folder) -> DataFrame:
     return failures.top_never_delivered_products(*_product_inputs(spark, folder))
 
 
-def product_failure_lookup(spark, folder, product_ids: Iterable[str]) -> DataFrame:
-    return failures.product_failure_lookup(*_product_inputs(spark, folder), product_ids)
+def product_failure_lookup(spark, folder, product_ids: Iterable[str] | DataFrame | None = None) -> DataFrame:
+    """Failure counts of the given products; by default every id in the product table."""
+    t = TableFolder(spark, folder)
+    if product_ids is None:
+        product_ids = t.products.select("product_id")
+    return failures.product_failure_lookup(t.orders, t.items, t.products, product_ids)
 
 
 def failure_rate_by_status_sets(
@@ -232,3 +237,31 @@ def column_null_profile(spark, folder) -> DataFrame:
 
 def table_preview(spark, folder, table: str = "customers_dataset", n: int = 5) -> DataFrame:
     return preview(TableFolder(spark, folder).table(table), n)
+
+
+# ---------------------------------------------------------------- runs and models
+
+
+def kpi_report_export(spark, folder, output_root: str | None = None) -> DataFrame:
+    """Write the four reports from the tables in ``folder``; returns rows written per report.
+
+    Without ``output_root`` the reports go to a fresh folder under the session's
+    checkpoint folder.
+    """
+    output_root = output_root or scratch_path(spark, "reports")
+    return runs.kpi_report_export(spark, folder, output_root)
+
+
+def state_value_segments(spark, folder) -> DataFrame:
+    return segments.state_value_segments(*_sales_inputs(spark, folder))
+
+
+def order_failure_risk_model(spark, folder) -> DataFrame:
+    """Every order item scored with its learned failure probability."""
+    t = TableFolder(spark, folder)
+    return risk.failure_risk_scores(t.orders, t.items, t.products, t.customers)
+
+
+def order_failure_risk_metrics(spark, folder) -> DataFrame:
+    """Held-out quality of the failure risk model."""
+    return risk.holdout_metrics(order_failure_risk_model(spark, folder))

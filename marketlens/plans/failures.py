@@ -178,15 +178,22 @@ def top_never_delivered_products(orders, items, products, k: int = TOP_K) -> Dat
     return top_k(out, "is_failed", k, tie_keys=["product_id"])
 
 
-def product_failure_lookup(orders, items, products, product_ids: Iterable[str]) -> DataFrame:
+def product_failure_lookup(orders, items, products, product_ids) -> DataFrame:
     """Counts and rate for the listed product ids; an id without lines gives no row.
 
-    The id filter is applied to the item rows before the join, so only the
-    listed products' lines are read past the scan.
+    ``product_ids`` is a list of ids or a DataFrame with a ``product_id`` column.
+    A list becomes an ``IN`` filter on the scans; a DataFrame of ids is applied
+    with semi joins, so a long list is never collected to the driver.  Listing
+    an id twice gives one row.
     """
-    ids = sorted({i for i in product_ids if i is not None})
-    kept_items = items.where(F.col("product_id").isin(ids))
-    kept_products = products.where(F.col("product_id").isin(ids))
+    if isinstance(product_ids, DataFrame):
+        ids = product_ids.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+        kept_items = items.join(ids, "product_id", "left_semi")
+        kept_products = products.join(ids, "product_id", "left_semi")
+    else:
+        wanted = sorted({i for i in product_ids if i is not None})
+        kept_items = items.where(F.col("product_id").isin(wanted))
+        kept_products = products.where(F.col("product_id").isin(wanted))
     return product_failure_counts(orders, kept_items, kept_products)
 
 
