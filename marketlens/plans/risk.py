@@ -107,8 +107,8 @@ def holdout_metrics(scores: DataFrame) -> DataFrame:
         rawPredictionCol="failure_probability", labelCol="label", metricName="areaUnderROC"
     ).evaluate(test)
     p = F.least(F.greatest("failure_probability", F.lit(1e-12)), F.lit(1 - 1e-12))
-    base = test.select(F.avg("label")).scalar()
-    q = F.least(F.greatest(base, F.lit(1e-12)), F.lit(1 - 1e-12))
+    base = test.agg(F.avg("label")).first()[0] or 0.0
+    q = F.lit(min(max(base, 1e-12), 1 - 1e-12))
     loss = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
     base_loss = -(F.col("label") * F.log(q) + (1 - F.col("label")) * F.log(1 - q))
     return test.agg(
