@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import money, money_to_double, nan_to_null, scaled_by
 from marketlens.model import DELIVERED_STATUS, TOP_K
-from marketlens.operators import column_max, sort_by, top_k, top_k_per_group
+from marketlens.operators import sort_by, top_k, top_k_per_group
 
 # ---------------------------------------------------------------- building blocks
 
@@ -100,6 +100,18 @@ def person_state_spend(orders: DataFrame, payments: DataFrame, customers: DataFr
     )
 
 
+def state_sales(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Exact delivered sales per non-NULL state, without going through persons."""
+    acc = customer_copies(customers, "customer_state").where(F.col("customer_state").isNotNull())
+    return (
+        account_spend(orders, payments)
+        .join(acc, "customer_id")
+        .groupBy("customer_state")
+        .agg(F.sum(F.col("spend") * F.col("copies")).alias("value"))
+        .select("customer_state", money_to_double(_zero("value")).alias("payment_value"))
+    )
+
+
 def _zero(c: str):
     return F.coalesce(F.col(c), F.lit(0).cast("decimal(38,6)"))
 
@@ -138,13 +150,11 @@ def state_value_stats(orders: DataFrame, payments: DataFrame, customers: DataFra
 
 def sales_by_state(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered payment value per state, highest first (ties by state)."""
-    out = state_value_stats(orders, payments, customers).select("customer_state", "payment_value")
-    return sort_by(out, "payment_value", tie_keys=["customer_state"])
+    return sort_by(state_sales(orders, payments, customers), "payment_value", tie_keys=["customer_state"])
 
 
 def top_states_by_sales(orders, payments, customers, k: int = TOP_K) -> DataFrame:
-    out = state_value_stats(orders, payments, customers).select("customer_state", "payment_value")
-    return top_k(out, "payment_value", k, tie_keys=["customer_state"])
+    return top_k(state_sales(orders, payments, customers), "payment_value", k, tie_keys=["customer_state"])
 
 
 def customer_lifetime_value(orders, payments, customers) -> DataFrame:
@@ -170,13 +180,17 @@ def top_states_by_customer_value(orders, payments, customers, k: int = TOP_K) ->
 
 
 def _with_scaled(stats: DataFrame) -> DataFrame:
-    # The maxima are one-row scalar subqueries: computed once, used as constants.
+    # Both maxima come from one scalar subquery over the per-state rows: it runs
+    # once and its value is used as a constant, with no join and no window.
+    maxima = stats.select(
+        F.struct(
+            F.max("avg_customer_value").alias("value"), F.max("customer_count").alias("count")
+        )
+    ).scalar()
     return stats.withColumns(
         {
-            "avg_customer_value_scaled": scaled_by(
-                "avg_customer_value", column_max(stats, "avg_customer_value")
-            ),
-            "customer_count_scaled": scaled_by("customer_count", column_max(stats, "customer_count")),
+            "avg_customer_value_scaled": scaled_by("avg_customer_value", maxima.getField("value")),
+            "customer_count_scaled": scaled_by("customer_count", maxima.getField("count")),
         }
     )
 
