@@ -13,7 +13,7 @@ from marketlens.operators.aggregates import (
     group_mean_count,
     group_sum,
 )
-from marketlens.operators.joins import left_join
+from marketlens.operators.joins import left_join, left_join_in_parts
 from marketlens.operators.ordering import preview, sort_by, top_k, top_k_per_group, with_position
 from marketlens.operators.reshape import map_labels, unpivot
 
@@ -25,6 +25,7 @@ __all__ = [
     "group_mean_count",
     "group_sum",
     "left_join",
+    "left_join_in_parts",
     "map_labels",
     "preview",
     "sort_by",

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import failure_rate, flag
 from marketlens.functions.columns import status_in
 from marketlens.model import DELIVERED_STATUSES, FAILED_STATUSES, TOP_K
-from marketlens.operators import column_mean, sort_by, top_k, with_position
+from marketlens.operators import column_mean, left_join_in_parts, sort_by, top_k, with_position
 
 RATE_COLUMNS = ("is_failed", "is_delivered", "failed_rate_pct")
 
@@ -54,18 +54,11 @@ def order_lines(
 ) -> DataFrame:
     """Every line with its product, category, English category and flags.
 
-    Written as items inner-joined to orders, plus orders that have no item, so
-    that a very large order can be split by adaptive skew handling (the item
-    side of an outer join could not be).
+    The order-to-item join is planned as matches plus orders without items, so
+    that an order with very many items can be split by adaptive skew handling.
     """
     outcomes = order_outcomes(orders).drop("customer_id")
-    item_keys = items.select("order_id", "product_id")
-    with_items = item_keys.join(outcomes, "order_id")
-    item_orders = items.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    without_items = outcomes.join(item_orders, "order_id", "left_anti").withColumn(
-        "product_id", F.lit(None).cast("string")
-    )
-    lines = with_items.unionByName(without_items)
+    lines = left_join_in_parts(outcomes, items.select("order_id", "product_id"), "order_id")
     prod = products.select("product_id", "product_category_name")
     return (
         lines.join(prod, "product_id", "left")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import money, money_to_double, nan_to_null, scaled_by
 from marketlens.model import DELIVERED_STATUS, TOP_K
-from marketlens.operators import sort_by, top_k, top_k_per_group
+from marketlens.operators import left_join_in_parts, sort_by, top_k, top_k_per_group
 
 # ---------------------------------------------------------------- building blocks
 
@@ -32,15 +32,18 @@ def delivered_orders(orders: DataFrame, status: str = DELIVERED_STATUS) -> DataF
 
 
 def paid_orders(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per paid row: the delivered order, one payment, one customer row."""
+    """One row per paid row: the delivered order, one payment, one customer row.
+
+    Both outer joins are planned in parts so that an order with very many
+    payments, or an account with very many customer rows, can be split.
+    """
     pay = payments.select(
         "order_id", "payment_sequential", nan_to_null("payment_value").alias("payment_value")
     )
     cust = customers.select("customer_id", "customer_unique_id", "customer_state")
+    with_payments = left_join_in_parts(delivered_orders(orders), pay, "order_id")
     return (
-        delivered_orders(orders)
-        .join(pay, "order_id", "left")
-        .join(cust, "customer_id", "left")
+        left_join_in_parts(with_payments, cust, "customer_id")
         .select(
             "order_id",
             "customer_id",
@@ -279,7 +282,7 @@ def unpaid_delivered_orders(orders, payments, customers) -> DataFrame:
     unique and states are de-duplicated per account, so each (order, state)
     row is counted once.
     """
-    paid_ids = payments.select("order_id").where(F.col("order_id").isNotNull())
+    paid_ids = payments.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     unpaid = delivered_orders(orders).join(paid_ids, "order_id", "left_anti")
     states = customers.select("customer_id", "customer_state").distinct()
     return (
