@@ -12,6 +12,7 @@ from marketlens.operators.aggregates import (
     filter_above_mean,
     group_mean_count,
     group_sum,
+    over_all_rows,
 )
 from marketlens.operators.joins import left_join, left_join_in_parts
 from marketlens.operators.ordering import preview, sort_by, top_k, top_k_per_group, with_position
@@ -27,6 +28,7 @@ __all__ = [
     "left_join",
     "left_join_in_parts",
     "map_labels",
+    "over_all_rows",
     "preview",
     "sort_by",
     "top_k",

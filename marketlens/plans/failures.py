@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import failure_rate, flag
 from marketlens.functions.columns import status_in
 from marketlens.model import DELIVERED_STATUSES, FAILED_STATUSES, TOP_K
-from marketlens.operators import column_mean, left_join_in_parts, sort_by, top_k, with_position
+from marketlens.operators import left_join_in_parts, over_all_rows, sort_by, top_k, with_position
 
 RATE_COLUMNS = ("is_failed", "is_delivered", "failed_rate_pct")
 
@@ -226,23 +226,31 @@ def average_failure_rate(orders, items, products, translation) -> DataFrame:
     return out.agg(F.avg("failed_rate_pct").alias("average_failure_rate"))
 
 
-def _above_average(rates: DataFrame, decimals: int = 9):
-    mean = column_mean(rates, "failed_rate_pct")
-    above = F.round(F.col("failed_rate_pct"), decimals) > F.round(mean, decimals)
-    return mean, above
+def with_average(rates: DataFrame, decimals: int = 9) -> DataFrame:
+    """Category rates with the mean of all rates and whether each is strictly above it.
+
+    One row per category, so the mean is taken over the whole (small) result in
+    the same pass.  Both sides are rounded to ``decimals`` places first.
+    """
+    mean = over_all_rows(F.avg("failed_rate_pct"))
+    return rates.withColumn("average_failure_rate", mean.cast("double")).withColumn(
+        "above_average",
+        F.round(F.col("failed_rate_pct"), decimals) > F.round(F.col("average_failure_rate"), decimals),
+    )
 
 
 def categories_above_average(orders, items, products, translation) -> DataFrame:
     """Categories whose rate is strictly above the mean rate (both rounded to 9 places)."""
-    rates = category_failure_counts(orders, items, products, translation)
-    _, above = _above_average(rates)
-    return sort_by(rates.where(above), "failed_rate_pct", tie_keys=["product_category_name_english"])
+    rates = with_average(category_failure_counts(orders, items, products, translation))
+    out = rates.where("above_average").select(
+        "product_category_name_english", *RATE_COLUMNS
+    )
+    return sort_by(out, "failed_rate_pct", tie_keys=["product_category_name_english"])
 
 
 def category_failure_overview(orders, items, products, translation) -> DataFrame:
     """Every category with its rank, the overall mean and an above-mean flag."""
-    rates = category_failure_counts(orders, items, products, translation)
-    mean, above = _above_average(rates)
+    rates = with_average(category_failure_counts(orders, items, products, translation))
     ranked = with_position(rates, "failed_rate_pct", tie_keys=["product_category_name_english"])
     return ranked.select(
         F.col("position").cast("int").alias("position"),
@@ -250,8 +258,8 @@ def category_failure_overview(orders, items, products, translation) -> DataFrame
         "is_failed",
         "is_delivered",
         "failed_rate_pct",
-        mean.cast("double").alias("average_failure_rate"),
-        above.alias("above_average"),
+        "average_failure_rate",
+        "above_average",
     ).orderBy("position")
 
 

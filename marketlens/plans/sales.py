@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import money, money_to_double, nan_to_null, scaled_by
 from marketlens.model import DELIVERED_STATUS, TOP_K
-from marketlens.operators import left_join_in_parts, sort_by, top_k, top_k_per_group
+from marketlens.operators import left_join_in_parts, over_all_rows, sort_by, top_k, top_k_per_group
 
 # ---------------------------------------------------------------- building blocks
 
@@ -183,17 +183,16 @@ def top_states_by_customer_value(orders, payments, customers, k: int = TOP_K) ->
 
 
 def _with_scaled(stats: DataFrame) -> DataFrame:
-    # Both maxima come from one scalar subquery over the per-state rows: it runs
-    # once and its value is used as a constant, with no join and no window.
-    maxima = stats.select(
-        F.struct(
-            F.max("avg_customer_value").alias("value"), F.max("customer_count").alias("count")
-        )
-    ).scalar()
+    # One row per state: the maxima are taken over the whole (small) result in
+    # the same pass, with no join and no second computation of the statistics.
     return stats.withColumns(
         {
-            "avg_customer_value_scaled": scaled_by("avg_customer_value", maxima.getField("value")),
-            "customer_count_scaled": scaled_by("customer_count", maxima.getField("count")),
+            "avg_customer_value_scaled": scaled_by(
+                "avg_customer_value", over_all_rows(F.max("avg_customer_value"))
+            ),
+            "customer_count_scaled": scaled_by(
+                "customer_count", over_all_rows(F.max("customer_count"))
+            ),
         }
     )
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators import column_mean
+from marketlens.operators import over_all_rows
 from marketlens.plans import sales
 
 SEGMENT_LABELS = {
@@ -25,10 +25,14 @@ SEGMENT_LABELS = {
 
 def state_value_segments(orders, payments, customers) -> DataFrame:
     scaled = sales.state_metrics_scaled(orders, payments, customers)
-    value_cut = column_mean(scaled, "avg_customer_value_scaled")
-    count_cut = column_mean(scaled, "customer_count_scaled")
-    high = F.col("avg_customer_value_scaled") >= value_cut
-    large = F.col("customer_count_scaled") >= count_cut
+    scaled = scaled.withColumns(
+        {
+            "value_cut": over_all_rows(F.avg("avg_customer_value_scaled")),
+            "count_cut": over_all_rows(F.avg("customer_count_scaled")),
+        }
+    )
+    high = F.col("avg_customer_value_scaled") >= F.col("value_cut")
+    large = F.col("customer_count_scaled") >= F.col("count_cut")
     segment = (
         F.when(high & large, SEGMENT_LABELS[(True, True)])
         .when(high, SEGMENT_LABELS[(True, False)])
