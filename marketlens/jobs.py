@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.model import DELIVERED_STATUSES, FAILED_STATUSES, RAW_TABLES
 from marketlens.operators import preview
-from marketlens.plans import failures, quality, reports, risk, runs, sales, segments
+from marketlens.plans import failures, quality, reports, risk, runs, sales, segments, steps
 from marketlens.session import scratch_path
 from marketlens.sources.tables import TableFolder
 
@@ -265,3 +265,29 @@ def order_failure_risk_model(spark, folder) -> DataFrame:
 def order_failure_risk_metrics(spark, folder) -> DataFrame:
     """Held-out quality of the failure risk model."""
     return risk.holdout_metrics(order_failure_risk_model(spark, folder))
+
+
+# ---------------------------------------------------------------- pipeline steps
+
+
+def delivered_order_rows(spark, folder) -> DataFrame:
+    return steps.delivered_order_rows(TableFolder(spark, folder).orders)
+
+
+def delivered_order_payments(spark, folder) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return steps.delivered_order_payments(t.orders, t.payments)
+
+
+def order_items(spark, folder) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return steps.order_items(t.orders, t.items)
+
+
+def order_item_products(spark, folder) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return steps.order_item_products(t.orders, t.items, t.products)
+
+
+def state_value_maxima(spark, folder) -> DataFrame:
+    return steps.state_value_maxima(*_sales_inputs(spark, folder))

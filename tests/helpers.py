@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -21,6 +22,12 @@ def duckdb_rows(folder: str, sql: str):
     return cols, rows
 
 
+def _plain(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
@@ -35,8 +42,8 @@ def _key(row):
 
 def same_rows(actual, expected, ordered: bool = False, rel: float = 1e-9) -> str | None:
     """None when the two row lists agree (floats to a relative tolerance), else a message."""
-    a = [tuple(r) for r in actual]
-    e = [tuple(r) for r in expected]
+    a = [tuple(_plain(x) for x in r) for r in actual]
+    e = [tuple(_plain(x) for x in r) for r in expected]
     if len(a) != len(e):
         return f"row count {len(a)} != {len(e)}"
     if not ordered:
