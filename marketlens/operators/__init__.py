@@ -16,7 +16,7 @@ from marketlens.operators.aggregates import (
 )
 from marketlens.operators.joins import left_join, left_join_in_parts
 from marketlens.operators.ordering import preview, sort_by, top_k, top_k_per_group, with_position
-from marketlens.operators.reshape import map_labels, unpivot
+from marketlens.operators.reshape import map_labels, replace_values, unpivot
 
 __all__ = [
     "column_max",
@@ -30,6 +30,7 @@ __all__ = [
     "map_labels",
     "over_all_rows",
     "preview",
+    "replace_values",
     "sort_by",
     "top_k",
     "top_k_per_group",

@@ -128,7 +128,9 @@ def typed_column(name: str, type_name: str) -> Column:
         return F.trim(c).cast(LongType()).alias(name)
     if type_name == "double":
         return F.trim(c).cast(DoubleType()).alias(name)
-    return c.cast(type_name).alias(name) if type_name != "string" else c.cast(StringType()).alias(name)
+    if type_name == "string":
+        return c.cast(StringType()).alias(name)
+    return c.cast(type_name).alias(name)
 
 
 def check_casts(text: DataFrame, types: dict[str, str]) -> None:
