@@ -8,7 +8,8 @@ price enters as ``log(1 + price)``.  A logistic regression from Spark ML then
 fits the weights with distributed gradient passes.
 
 Lines are split into training and held-out sets by a hash of the order id, so
-all items of one order land on the same side.  Every line is scored: resolved
+all items of one order land on the same side.  When the session has a
+checkpoint folder, the feature rows are written there once and reused.  Every line is scored: resolved
 held-out lines measure the model, and lines of orders still in flight get the
 risk the model was built for.
 """
@@ -81,6 +82,11 @@ def failure_risk_scores(
     for column in CATEGORICAL:
         encoded = _encode(encoded, train, column, prior, smoothing)
     encoded = encoded.withColumn("log_price", F.log1p(F.coalesce(F.col("price"), F.lit(0.0))))
+    if encoded.sparkSession.sparkContext.getCheckpointDir():
+        # The feature rows feed the fit, the scoring and any evaluation: write
+        # them once to the shared checkpoint folder instead of recomputing the
+        # joins and encodings for each.
+        encoded = encoded.checkpoint(eager=True)
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(encoded)
     model = LogisticRegression(maxIter=50, regParam=0.001, labelCol="label").fit(
         assembled.where(F.col("split") == "train")

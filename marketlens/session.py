@@ -11,8 +11,9 @@ def build_session(app_name: str = "marketlens", master: str | None = None) -> Sp
     """Create (or reuse) a session with the settings these jobs are written for.
 
     Adaptive execution re-plans joins at runtime (broadcast when a side turns out
-    small, split skewed partitions, coalesce small shuffle partitions).  The UI is
-    off: these are batch jobs.
+    small, split skewed partitions, coalesce small shuffle partitions).  Streaming
+    state lives in RocksDB, so per-product state need not fit in executor memory.
+    The UI is off: these are batch jobs.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -21,6 +22,10 @@ def build_session(app_name: str = "marketlens", master: str | None = None) -> Sp
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if master:
         builder = builder.master(master)
