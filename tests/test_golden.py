@@ -199,8 +199,6 @@ def test_empty_inputs(spark):
 
 
 def test_rate_can_exceed_100_and_division_comes_first(spark):
-    from pyspark.sql import functions as F
-
     from marketlens.functions import failure_rate
 
     df = spark.createDataFrame([(1, 3), (7, 2), (3, 0), (0, 0)], "f long, d long")
@@ -208,4 +206,3 @@ def test_rate_can_exceed_100_and_division_comes_first(spark):
     assert got[0] == 1 / 3 * 100
     assert got[1:] == [350.0, 100.0, 0.0]
     assert not math.isnan(got[0])
-    assert df.select(F.lit(1)).count() == 4
