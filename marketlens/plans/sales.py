@@ -34,24 +34,24 @@ def delivered_orders(orders: DataFrame, status: str = DELIVERED_STATUS) -> DataF
 def paid_orders(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per paid row: the delivered order, one payment, one customer row.
 
-    Both outer joins are planned in parts so that an order with very many
-    payments, or an account with very many customer rows, can be split.
+    The payment join is planned in parts (matches plus unpaid orders) so that an
+    order with very many payments can be split.  The customer join is a plain
+    left join: the paid rows, where a very active account shows up, are its left
+    side, which adaptive execution can split; splitting both joins would make
+    Spark compute the payment join twice.
     """
     pay = payments.select(
         "order_id", "payment_sequential", nan_to_null("payment_value").alias("payment_value")
     )
     cust = customers.select("customer_id", "customer_unique_id", "customer_state")
     with_payments = left_join_in_parts(delivered_orders(orders), pay, "order_id")
-    return (
-        left_join_in_parts(with_payments, cust, "customer_id")
-        .select(
-            "order_id",
-            "customer_id",
-            "payment_sequential",
-            "payment_value",
-            "customer_unique_id",
-            "customer_state",
-        )
+    return with_payments.join(cust, "customer_id", "left").select(
+        "order_id",
+        "customer_id",
+        "payment_sequential",
+        "payment_value",
+        "customer_unique_id",
+        "customer_state",
     )
 
 
