@@ -297,13 +297,16 @@ def approx_customer_count_by_state(
     """HyperLogLog estimate of persons with delivered orders per state.
 
     Payments do not change which persons have delivered orders, so the estimate
-    reads only delivered orders and customers.  Sketches are built per map task
-    and merged, so no (state, person) pair is ever shuffled.
+    reads only delivered orders and customers.  Accounts are de-duplicated on the
+    same partitioning the join needs, and sketches are built per map task and
+    merged, so no (state, person) pair is ever shuffled.
     """
     cust = customers.select("customer_id", "customer_unique_id", "customer_state")
     return (
         delivered_orders(orders)
         .select("customer_id")
+        .where(F.col("customer_id").isNotNull())
+        .distinct()
         .join(cust, "customer_id")
         .where(F.col("customer_state").isNotNull())
         .groupBy("customer_state")
