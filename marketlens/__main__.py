@@ -20,6 +20,7 @@ from marketlens.sources import warehouse
 
 
 def job_names() -> list[str]:
+    """Names of the runnable jobs in :mod:`marketlens.jobs`."""
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -28,6 +29,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen command."""
     parser = argparse.ArgumentParser(prog="marketlens")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     sub = parser.add_subparsers(dest="command", required=True)

@@ -34,6 +34,7 @@ def money(c: str | Column) -> Column:
 
 
 def money_to_double(c: str | Column) -> Column:
+    """An exact money column as a double, for output."""
     return _col(c).cast("double")
 
 
@@ -43,6 +44,7 @@ def flag(condition: Column) -> Column:
 
 
 def status_in(status: str | Column, values: Iterable[str]) -> Column:
+    """True where the status is exactly one of the values; never for NULL."""
     values = list(values)
     if not values:
         return F.lit(False)

@@ -98,6 +98,7 @@ def _times(copies: str):
 
 
 def with_rate(counts: DataFrame, key: str | list[str]) -> DataFrame:
+    """Counts as bigint plus the failure rate, per key."""
     keys = [key] if isinstance(key, str) else list(key)
     return counts.select(
         *keys,
@@ -137,6 +138,7 @@ def product_failure_counts(
 
 
 def product_failure_rate(orders, items, products) -> DataFrame:
+    """Per product: failed and delivered lines and the rate, highest rate first."""
     return sort_by(product_failure_counts(orders, items, products), "failed_rate_pct", tie_keys=["product_id"])
 
 
@@ -152,6 +154,7 @@ def failure_rate_by_status_sets(
 
 
 def top_products_by_failure(orders, items, products, k: int = TOP_K) -> DataFrame:
+    """The k products with the highest failure rate (ties by product id)."""
     return top_k(product_failure_counts(orders, items, products), "failed_rate_pct", k, tie_keys=["product_id"])
 
 
@@ -162,11 +165,13 @@ def unresolved_products(orders, items, products) -> DataFrame:
 
 
 def top_never_failed_products(orders, items, products, k: int = TOP_K) -> DataFrame:
+    """Among products that never failed, the k most delivered."""
     out = product_failure_counts(orders, items, products).where(F.col("is_failed") == 0)
     return top_k(out, "is_delivered", k, tie_keys=["product_id"])
 
 
 def top_never_delivered_products(orders, items, products, k: int = TOP_K) -> DataFrame:
+    """Among products never delivered, the k most failed."""
     out = product_failure_counts(orders, items, products).where(F.col("is_delivered") == 0)
     return top_k(out, "is_failed", k, tie_keys=["product_id"])
 
@@ -211,11 +216,13 @@ def category_failure_counts(orders, items, products, translation) -> DataFrame:
 
 
 def category_failure_rate(orders, items, products, translation) -> DataFrame:
+    """Per English category: failed and delivered lines and the rate, highest rate first."""
     out = category_failure_counts(orders, items, products, translation)
     return sort_by(out, "failed_rate_pct", tie_keys=["product_category_name_english"])
 
 
 def top_categories_by_failure(orders, items, products, translation, k: int = TOP_K) -> DataFrame:
+    """The k English categories with the highest failure rate."""
     out = category_failure_counts(orders, items, products, translation)
     return top_k(out, "failed_rate_pct", k, tie_keys=["product_category_name_english"])
 

@@ -112,6 +112,7 @@ def duplicate_rows(df: DataFrame, name: str) -> DataFrame:
 
 
 def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Row and distinct-row counts of each named table."""
     parts = [duplicate_rows(df, name) for name, df in tables.items()]
     out = parts[0]
     for part in parts[1:]:
@@ -152,6 +153,7 @@ def column_nulls(df: DataFrame, name: str) -> DataFrame:
 
 
 def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Missing values per column of each named table."""
     parts = [column_nulls(df, name) for name, df in tables.items()]
     out = parts[0]
     for part in parts[1:]:

@@ -157,6 +157,7 @@ def sales_by_state(orders: DataFrame, payments: DataFrame, customers: DataFrame)
 
 
 def top_states_by_sales(orders, payments, customers, k: int = TOP_K) -> DataFrame:
+    """The k states with the highest delivered payment value."""
     return top_k(state_sales(orders, payments, customers), "payment_value", k, tie_keys=["customer_state"])
 
 
@@ -177,6 +178,7 @@ def state_customer_value(orders, payments, customers) -> DataFrame:
 
 
 def top_states_by_customer_value(orders, payments, customers, k: int = TOP_K) -> DataFrame:
+    """The k states with the highest mean customer lifetime value."""
     out = state_value_stats(orders, payments, customers).where(F.col("customer_count") > 0)
     out = out.select("customer_state", "avg_customer_value", "customer_count")
     return top_k(out, "avg_customer_value", k, tie_keys=["customer_state"])
@@ -243,6 +245,7 @@ def person_totals(orders, payments, customers) -> DataFrame:
 
 
 def top_customers_by_value(orders, payments, customers, k: int = TOP_K) -> DataFrame:
+    """The k persons with the highest delivered spend across accounts and states."""
     return top_k(
         person_totals(orders, payments, customers),
         "customer_lifetime_value",

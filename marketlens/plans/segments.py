@@ -24,6 +24,7 @@ SEGMENT_LABELS = {
 
 
 def state_value_segments(orders, payments, customers) -> DataFrame:
+    """Each state's scaled measures and its value/customer-base segment."""
     scaled = sales.state_metrics_scaled(orders, payments, customers)
     scaled = scaled.withColumns(
         {

@@ -83,6 +83,7 @@ def read_csv_text(
 
 
 def null_tokens(c: Column) -> Column:
+    """NULL where the text is a missing-value token, else the text."""
     return F.when(~c.isin(list(NA_TOKENS)), c)
 
 
@@ -121,6 +122,7 @@ def infer_types(text: DataFrame) -> dict[str, str]:
 
 
 def typed_column(name: str, type_name: str) -> Column:
+    """A text column converted to the named type (booleans from their text forms)."""
     c = F.col(f"`{name}`")
     if type_name == "boolean":
         return F.when(c.isin(list(TRUE_VALUES)), F.lit(True)).when(c.isNotNull(), F.lit(False)).alias(name)

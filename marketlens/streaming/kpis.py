@@ -89,6 +89,7 @@ def product_failure_counts_stream(items, orders, products) -> DataFrame:
 
 
 def with_rate(counts: DataFrame, key: str) -> DataFrame:
+    """Streamed counts with the failure rate added, per key."""
     return counts.select(
         key, "is_failed", "is_delivered", failure_rate("is_failed", "is_delivered").alias("failed_rate_pct")
     )
@@ -120,6 +121,7 @@ def start_snapshot_sink(
 
 
 def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest complete result written by :func:`start_snapshot_sink`."""
     return spark.read.parquet(table_path)
 
 
