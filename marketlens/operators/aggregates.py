@@ -42,7 +42,7 @@ def group_mean_count(
         df.dropna(subset=[key])
         .groupBy(key)
         .agg(
-            (F.sum(mean_of).cast("double") / F.count(mean_of)).alias(mean_name),
+            F.try_divide(F.sum(mean_of).cast("double"), F.count(mean_of)).alias(mean_name),
             F.count(count_of).alias(count_name),
         )
     )

@@ -142,7 +142,9 @@ def state_value_stats(orders: DataFrame, payments: DataFrame, customers: DataFra
         .select(
             "customer_state",
             money_to_double(_zero("sales")).alias("payment_value"),
-            (F.col("person_total").cast("double") / F.col("customer_count")).alias("avg_customer_value"),
+            F.try_divide(F.col("person_total").cast("double"), F.col("customer_count")).alias(
+                "avg_customer_value"
+            ),
             "customer_count",
         )
     )
