@@ -29,8 +29,13 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def money(c: str | Column) -> Column:
-    """A double money column as an exact decimal; NaN and NULL become NULL."""
-    return nan_to_null(c).cast(MONEY)
+    """A double money column as an exact decimal.
+
+    NaN, NULL and infinite values become NULL: none is an amount of money, and
+    an infinite value could not be represented as a decimal.
+    """
+    c = _col(c)
+    return F.when(F.abs(c) < F.lit(float("inf")), c).cast(MONEY)
 
 
 def money_to_double(c: str | Column) -> Column:

@@ -206,3 +206,9 @@ def test_rate_can_exceed_100_and_division_comes_first(spark):
     assert got[0] == 1 / 3 * 100
     assert got[1:] == [350.0, 100.0, 0.0]
     assert not math.isnan(got[0])
+
+
+def test_infinite_payment_is_missing(spark):
+    t = frames(spark, payments=[("o1", 1, float("inf")), ("o1", 2, 40.0), ("o2", 1, float("-inf"))])
+    got = dict(rows(sales.sales_by_state(*sales_in(t))))
+    assert got == {"SP": 40.0, "RJ": 0.0, "MG": 0.0}
