@@ -26,10 +26,15 @@ from pyspark.sql import functions as F
 from marketlens.model import DELIVERED_STATUSES, FAILED_STATUSES
 
 CATEGORICAL = ("product_category_name", "seller_id", "customer_state")
-FEATURES = tuple(f"{c}_risk" for c in CATEGORICAL) + ("log_price",)
+# Failures cluster on a few products; a seller's items within one category are
+# the closest the four inputs come to a product, so that pair is encoded too.
+ENCODED = CATEGORICAL + ("seller_category",)
+FEATURES = tuple(f"{c}_risk" for c in ENCODED) + ("log_price",)
 
 
-def risk_lines(orders, items, products, customers, holdout_fraction: float = 0.2) -> DataFrame:
+def risk_lines(
+    orders, items, products, customers, holdout_fraction: float = 0.2, folds: int = 5
+) -> DataFrame:
     """One row per item line with its inputs, label and split.
 
     ``split`` is ``train`` or ``test`` for resolved lines and ``open`` for lines
@@ -45,7 +50,10 @@ def risk_lines(orders, items, products, customers, holdout_fraction: float = 0.2
     )
     failed = F.col("order_status").isin(list(FAILED_STATUSES))
     resolved = failed | F.col("order_status").isin(list(DELIVERED_STATUSES))
-    bucket = F.abs(F.xxhash64("order_id")) % 1000
+    # Pseudo-random numbers in [0, 1) per order, the same on every recomputation:
+    # one picks the held-out set, the other the encoding fold.
+    draw = F.xxhash64("order_id").cast("double") / float(2**64) + 0.5
+    fold_draw = F.xxhash64("order_id", F.lit("fold")).cast("double") / float(2**64) + 0.5
     return lines.select(
         "order_id",
         "order_item_id",
@@ -54,33 +62,68 @@ def risk_lines(orders, items, products, customers, holdout_fraction: float = 0.2
         "price",
         F.when(failed, 1.0).otherwise(0.0).alias("label"),
         F.when(~resolved | F.col("order_status").isNull(), "open")
-        .when(bucket < int(holdout_fraction * 1000), "test")
+        .when(draw < holdout_fraction, "test")
         .otherwise("train")
         .alias("split"),
+        F.floor(fold_draw * folds).cast("int").alias("fold"),
+        F.concat_ws("|", "seller_id", F.coalesce("product_category_name", F.lit(""))).alias(
+            "seller_category"
+        ),
     )
 
 
-def _encode(lines: DataFrame, train: DataFrame, column: str, prior, weight: float) -> DataFrame:
-    stats = train.groupBy(column).agg(F.sum("label").alias("f"), F.count(F.lit(1)).alias("n"))
-    smoothed = stats.select(
-        column, ((F.col("f") + prior * weight) / (F.col("n") + weight)).alias(f"{column}_rate")
+def _encode(
+    lines: DataFrame, train: DataFrame, column: str, prior, weight: float, folds: int
+) -> DataFrame:
+    """Add ``<column>_risk``: the logit of the key's smoothed failure rate.
+
+    Training lines get the rate from the *other* folds of the training lines
+    (out-of-fold), so a line never informs its own encoding and the fitted
+    weights are not inflated by it; held-out and open lines get the rate from
+    all training lines.  Both come from one per-(key, fold) aggregate.
+    """
+    per_fold = train.groupBy(column, "fold").agg(
+        F.sum("label").alias("f"), F.count(F.lit(1)).alias("n")
+    )
+    totals = per_fold.groupBy(column).agg(F.sum("f").alias("tf"), F.sum("n").alias("tn"))
+    full = totals.select(
+        column, ((F.col("tf") + prior * weight) / (F.col("tn") + weight)).alias("full_rate")
+    )
+    out_of_fold = per_fold.join(totals, column).select(
+        column,
+        "fold",
+        ((F.col("tf") - F.col("f") + prior * weight) / (F.col("tn") - F.col("n") + weight)).alias(
+            "oof_rate"
+        ),
+    )
+    rate = F.coalesce(
+        F.when(F.col("split") == "train", F.col("oof_rate")).otherwise(F.col("full_rate")), prior
+    )
+    return (
+        lines.join(full, column, "left")
+        .join(out_of_fold, [column, "fold"], "left")
+        .withColumn(f"{column}_risk", F.log(rate / (F.lit(1.0) - rate)))
+        .drop("full_rate", "oof_rate")
     )
-    rate = F.coalesce(F.col(f"{column}_rate"), prior)
-    logit = F.log(rate / (F.lit(1.0) - rate))
-    return lines.join(smoothed, column, "left").withColumn(f"{column}_risk", logit).drop(f"{column}_rate")
 
 
 def failure_risk_scores(
-    orders, items, products, customers, smoothing: float = 20.0, holdout_fraction: float = 0.2
+    orders,
+    items,
+    products,
+    customers,
+    smoothing: float = 20.0,
+    holdout_fraction: float = 0.2,
+    folds: int = 5,
 ) -> DataFrame:
     """Every item line scored with its failure probability by a model fit on training lines."""
-    lines = risk_lines(orders, items, products, customers, holdout_fraction)
+    lines = risk_lines(orders, items, products, customers, holdout_fraction, folds)
     train = lines.where(F.col("split") == "train")
     # Smoothed base rate; kept strictly inside (0, 1) so its logit is finite.
     prior = train.select(((F.sum("label") + 1.0) / (F.count(F.lit(1)) + 2.0))).scalar()
     encoded = lines
-    for column in CATEGORICAL:
-        encoded = _encode(encoded, train, column, prior, smoothing)
+    for column in ENCODED:
+        encoded = _encode(encoded, train, column, prior, smoothing, folds)
     encoded = encoded.withColumn("log_price", F.log1p(F.coalesce(F.col("price"), F.lit(0.0))))
     if encoded.sparkSession.sparkContext.getCheckpointDir():
         # The feature rows feed the fit, the scoring and any evaluation: write
