@@ -1,17 +1,20 @@
 """Failure risk of an order item: the chance it ends canceled or unavailable.
 
 Learned from resolved lines (the order was delivered or failed) with four
-inputs: product category, seller, customer state and item price.  The three
-categorical inputs are encoded as smoothed failure rates computed on the
-training lines only (so held-out lines never inform their own encoding); the
-price enters as ``log(1 + price)``.  A logistic regression from Spark ML then
-fits the weights with distributed gradient passes.
-
-Lines are split into training and held-out sets by a hash of the order id, so
-all items of one order land on the same side.  When the session has a
-checkpoint folder, the feature rows are written there once and reused.  Every line is scored: resolved
-held-out lines measure the model, and lines of orders still in flight get the
-risk the model was built for.
+inputs: product category, seller, customer state and item price.  Category,
+seller, state and the seller-within-category pair are each encoded as the
+logit of a smoothed failure rate.  Training lines get out-of-fold rates
+(computed without their own fold), and other lines get rates from all training
+lines, so no line informs its own encoding.  The price enters as
+``log(1 + price)``.  A logistic regression from Spark ML fits the weights with
+distributed gradient passes.
+
+Lines are split into training and held-out sets by a number derived from the
+order id's hash, so all items of one order land on the same side and the split
+is the same on every recomputation.  Every line is scored: resolved held-out
+lines measure the model, and lines of orders still in flight get the risk the
+model was built for.  When the session has a checkpoint folder, the feature
+rows are written there once and reused.
 """
 
 from __future__ import annotations
