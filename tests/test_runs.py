@@ -99,3 +99,51 @@ def test_preview_rows_come_from_the_table(spark, scratch_dir):
         for r in table.collect():
             stored[tuple(r)] = stored.get(tuple(r), 0) + 1
         assert all(stored.get(k, 0) >= v for k, v in counts.items())
+
+
+def _write_csv(folder, name, schema, rows):
+    import csv
+
+    columns = [c.split()[0] for c in schema.split(",")]
+    with open(os.path.join(folder, f"{name}.csv"), "w", newline="", encoding="utf-8") as out:
+        writer = csv.writer(out, lineterminator="\n")
+        writer.writerow(columns)
+        for row in rows:
+            writer.writerow(["" if v is None else v for v in row])
+
+
+def test_csv_direct_views_equal_table_results(spark, scratch_dir):
+    import fixture
+    from marketlens.plans import failures as failure_plans
+
+    names = {
+        "orders": "orders_dataset",
+        "payments": "order_payments_dataset",
+        "customers": "customers_dataset",
+        "items": "order_items_dataset",
+        "products": "products_dataset",
+        "translation": "product_category_name_translation",
+    }
+    data = {
+        "orders": fixture.ORDERS,
+        "payments": fixture.PAYMENTS,
+        "customers": fixture.CUSTOMERS,
+        "items": fixture.ITEMS,
+        "products": fixture.PRODUCTS,
+        "translation": fixture.TRANSLATION,
+    }
+    for key, table in names.items():
+        _write_csv(scratch_dir, table, fixture.SCHEMAS[key], data[key])
+    views = runs.csv_direct_kpis(spark, scratch_dir).collect()
+    by_view = {}
+    for r in views:
+        by_view.setdefault(r.view, []).append((r.position, r.name, r.value))
+    assert by_view["top_states_by_sales"] == [(1, "SP", 180.0), (2, "RJ", 120.0), (3, "MG", 0.0)]
+    assert by_view["top_states_by_customer_value"] == [(1, "RJ", 120.0), (2, "SP", 90.0), (3, "MG", 0.0)]
+    assert [v[1] for v in by_view["top_categories_by_failure"]] == ["B", "C", "A", "D", "E"]
+    t = frames(spark)
+    want = [tuple(r) for r in reports.report_failing_categories_desc(
+        t["orders"], t["items"], t["products"], t["translation"]).collect()]
+    got = [tuple(r) for r in runs.csv_direct_failing_categories(spark, scratch_dir).collect()]
+    assert got == want
+    assert failure_plans.category_failure_rate(t["orders"], t["items"], t["products"], t["translation"]).count() == 5
