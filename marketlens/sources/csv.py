@@ -15,6 +15,8 @@ schema declares them.  Declared types are applied by column name.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
@@ -177,3 +179,26 @@ def read_csv(
     if declared:
         check_casts(text, declared)
     return text.select(*[typed_column(c, types[c]) for c in text.columns])
+
+
+def read_csv_files(
+    spark: SparkSession,
+    paths: dict[str, str],
+    schemas: dict[str, StructType] | None = None,
+    multi_line: bool = True,
+    parallel: int = 4,
+) -> dict[str, DataFrame]:
+    """Read several exports (name → path) with :func:`read_csv`, inferring types concurrently.
+
+    A file read with ``multi_line`` is a single task, so the inference passes of
+    up to ``parallel`` files run as concurrent Spark jobs.  Returns after every
+    file has been parsed; a malformed file raises.
+    """
+    schemas = schemas or {}
+    names = list(paths)
+
+    def parse(name: str) -> DataFrame:
+        return read_csv(spark, paths[name], schema=schemas.get(name), multi_line=multi_line)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
+        return dict(zip(names, pool.map(parse, names)))
