@@ -137,17 +137,21 @@ def typed_column(name: str, type_name: str) -> Column:
     return c.cast(type_name).alias(name)
 
 
+def _misfit(name: str, type_name: str) -> Column:
+    c = F.col(f"`{name}`")
+    if type_name == "string":
+        return F.lit(False)
+    if type_name == "boolean":
+        return c.isNotNull() & ~c.isin(list(TRUE_VALUES + FALSE_VALUES))
+    return c.isNotNull() & c.try_cast(type_name).isNull()
+
+
 def check_casts(text: DataFrame, types: dict[str, str]) -> None:
     """Raise ValueError naming the columns holding values that do not fit their type."""
-    aggs = [
-        F.count_if(F.col(f"`{n}`").isNotNull() & F.col(f"`{n}`").try_cast(t).isNull()).alias(f"c{i}")
-        for i, (n, t) in enumerate(types.items())
-        if t not in ("string", "boolean")
-    ]
-    names = [n for n, t in types.items() if t not in ("string", "boolean")]
-    if not aggs:
+    names = [n for n, t in types.items() if t != "string"]
+    if not names:
         return
-    row = text.agg(*aggs).first()
+    row = text.agg(*[F.count_if(_misfit(n, types[n])) for n in names]).first()
     bad = [f"{n} ({row[i]} values)" for i, n in enumerate(names) if row[i]]
     if bad:
         raise ValueError("values do not fit the column types: " + ", ".join(bad))

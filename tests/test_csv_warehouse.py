@@ -160,3 +160,14 @@ def test_schema_catalog(spark, scratch_dir):
         ("b.csv", 1, 'quoted "q"'),
         ("b.csv", 2, "plain"),
     ]
+
+
+def test_append_rejects_text_in_a_boolean_column(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "wh")
+    warehouse.append_csv(spark, write(scratch_dir, "a.csv", b"id,ok\n1,True\n2,False\n"), root, "t")
+    assert dict(warehouse.read_table(spark, root, "t").dtypes)["ok"] == "boolean"
+    with pytest.raises(ValueError, match="ok"):
+        warehouse.append_csv(spark, write(scratch_dir, "b.csv", b"id,ok\n3,maybe\n"), root, "t")
+    warehouse.append_csv(spark, write(scratch_dir, "c.csv", b"id,ok\n4,false\n5,\n"), root, "t")
+    got = sorted(tuple(r) for r in warehouse.read_table(spark, root, "t").collect())
+    assert got == [(1, True), (2, False), (4, False), (5, None)]
