@@ -40,9 +40,16 @@ def is_applied(spark: SparkSession, root: str, batch_id: str) -> bool:
 
 
 def batch_state_sums(orders_batch: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """Exact delivered sales per state for the batch's orders."""
+    """Exact delivered sales per state for the batch's orders.
+
+    Payments are first narrowed to the batch's orders with a semi join, so only
+    the batch's payment rows are aggregated (a month's order ids are usually
+    small enough for Spark to broadcast, leaving the payments unshuffled).
+    """
+    batch_ids = orders_batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    batch_payments = payments.join(batch_ids, "order_id", "left_semi")
     return (
-        sales.person_state_spend(orders_batch, payments, customers)
+        sales.person_state_spend(orders_batch, batch_payments, customers)
         .where(F.col("customer_state").isNotNull())
         .groupBy("customer_state")
         .agg(F.coalesce(F.sum("value"), F.lit(0).cast("decimal(38,6)")).alias("payment_value"))
