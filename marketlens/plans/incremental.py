@@ -46,14 +46,9 @@ def batch_state_sums(orders_batch: DataFrame, payments: DataFrame, customers: Da
     the batch's payment rows are aggregated (a month's order ids are usually
     small enough for Spark to broadcast, leaving the payments unshuffled).
     """
-    batch_ids = orders_batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    batch_ids = orders_batch.select("order_id")
     batch_payments = payments.join(batch_ids, "order_id", "left_semi")
-    return (
-        sales.person_state_spend(orders_batch, batch_payments, customers)
-        .where(F.col("customer_state").isNotNull())
-        .groupBy("customer_state")
-        .agg(F.coalesce(F.sum("value"), F.lit(0).cast("decimal(38,6)")).alias("payment_value"))
-    )
+    return sales.state_sales_exact(orders_batch, batch_payments, customers)
 
 
 def apply_batch(

@@ -103,15 +103,25 @@ def person_state_spend(orders: DataFrame, payments: DataFrame, customers: DataFr
     )
 
 
-def state_sales(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """Exact delivered sales per non-NULL state, without going through persons."""
+def state_sales_exact(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Delivered sales per non-NULL state as an exact decimal (0 when unpaid).
+
+    Goes from accounts straight to states, without the person level.
+    """
     acc = customer_copies(customers, "customer_state").where(F.col("customer_state").isNotNull())
     return (
         account_spend(orders, payments)
         .join(acc, "customer_id")
         .groupBy("customer_state")
         .agg(F.sum(F.col("spend") * F.col("copies")).alias("value"))
-        .select("customer_state", money_to_double(_zero("value")).alias("payment_value"))
+        .select("customer_state", _zero("value").alias("payment_value"))
+    )
+
+
+def state_sales(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Delivered sales per non-NULL state as a double."""
+    return state_sales_exact(orders, payments, customers).select(
+        "customer_state", money_to_double("payment_value").alias("payment_value")
     )
 
 
