@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     reports = sub.add_parser("reports", help="write the four report tables")
     reports.add_argument("--warehouse", required=True)
     reports.add_argument("--out", required=True)
+    reports.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -60,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "refresh":
         warehouse.full_refresh(spark, args.csv, args.warehouse, RAW_TABLES).show(truncate=False)
     elif args.command == "reports":
-        runs.kpi_report_export(spark, args.warehouse, args.out).show(truncate=False)
+        runs.kpi_report_export(spark, args.warehouse, args.out, args.format).show(truncate=False)
 
 
 if __name__ == "__main__":

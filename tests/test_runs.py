@@ -147,3 +147,22 @@ def test_csv_direct_views_equal_table_results(spark, scratch_dir):
     got = [tuple(r) for r in runs.csv_direct_failing_categories(spark, scratch_dir).collect()]
     assert got == want
     assert failure_plans.category_failure_rate(t["orders"], t["items"], t["products"], t["translation"]).count() == 5
+
+
+def test_export_as_csv(spark, scratch_dir):
+    tables = kpi_tables(frames(spark))
+    out = os.path.join(scratch_dir, "reports")
+    counts = sorted(tuple(r) for r in reports.export_reports(spark, tables, out, fmt="csv").collect())
+    assert counts == [
+        ("report_customer_value", 3),
+        ("report_failing_categories", 2),
+        ("report_sales_by_state", 3),
+        ("report_scaled_metrics", 6),
+    ]
+    rows = spark.read.option("header", "true").csv(os.path.join(out, "report_failing_categories.csv"))
+    assert sorted((r.position, r.product_category_name_english, r.average_label) for r in rows.collect()) == [
+        ("1", "C", "70.00%"),
+        ("2", "B", "70.00%"),
+    ]
+    with pytest.raises(ValueError):
+        reports.export_reports(spark, tables, out, fmt="xlsx")
