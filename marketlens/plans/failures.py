@@ -108,7 +108,9 @@ def with_rate(counts: DataFrame, key: str | list[str]) -> DataFrame:
     )
 
 
-def product_line_counts(orders, items, failed=FAILED_STATUSES, delivered=DELIVERED_STATUSES) -> DataFrame:
+def product_line_counts(
+    orders, items, failed=FAILED_STATUSES, delivered=DELIVERED_STATUSES
+) -> DataFrame:
     """Failed and delivered item lines per product id, before product rows fan out."""
     lines = _item_outcomes(orders, items, failed, delivered, "product_id")
     return _sum_flags(lines.where(F.col("product_id").isNotNull()), "product_id")
@@ -139,7 +141,8 @@ def product_failure_counts(
 
 def product_failure_rate(orders, items, products) -> DataFrame:
     """Per product: failed and delivered lines and the rate, highest rate first."""
-    return sort_by(product_failure_counts(orders, items, products), "failed_rate_pct", tie_keys=["product_id"])
+    out = product_failure_counts(orders, items, products)
+    return sort_by(out, "failed_rate_pct", tie_keys=["product_id"])
 
 
 def failure_rate_by_status_sets(
