@@ -158,7 +158,8 @@ def failure_rate_by_status_sets(
 
 def top_products_by_failure(orders, items, products, k: int = TOP_K) -> DataFrame:
     """The k products with the highest failure rate (ties by product id)."""
-    return top_k(product_failure_counts(orders, items, products), "failed_rate_pct", k, tie_keys=["product_id"])
+    out = product_failure_counts(orders, items, products)
+    return top_k(out, "failed_rate_pct", k, tie_keys=["product_id"])
 
 
 def unresolved_products(orders, items, products) -> DataFrame:
