@@ -141,3 +141,20 @@ def test_top_k_is_bounded(spark, sample):
     assert "TakeOrderedAndProject" in plan
     per_state = plan_text(jobs.top_customers_per_state(spark, sample))
     assert "WindowGroupLimit" in per_state and "Partial" in per_state
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, data_root):
+    folder = f"{data_root}/odd"
+    names = ["sales_by_state", "state_kpi_summary", "category_failure_overview", "product_failure_rate"]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = {}
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            results[ansi] = {
+                n: sorted(map(str, (tuple(r) for r in getattr(jobs, n)(spark, folder).collect())))
+                for n in names
+            }
+        assert results["true"] == results["false"]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
