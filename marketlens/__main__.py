@@ -49,7 +49,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:34s} {doc[0] if doc else ''}".rstrip())
         return
     spark = build_session(master=args.master)
     if args.command == "run":

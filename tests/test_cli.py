@@ -7,8 +7,10 @@ from marketlens.__main__ import job_names, main
 
 def test_list(capsys):
     main(["list"])
-    listed = capsys.readouterr().out.split()
+    lines = capsys.readouterr().out.splitlines()
+    listed = [line.split()[0] for line in lines]
     assert listed == job_names()
+    assert all(len(line.split()) > 1 for line in lines)
     assert {"sales_by_state", "category_failure_rate", "order_lines"} <= set(listed)
 
 
