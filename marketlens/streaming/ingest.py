@@ -34,8 +34,16 @@ def csv_stream(
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
     time_zone: str = "UTC",
     max_files_per_trigger: int | None = None,
+    max_file_age: str = "36500d",
 ) -> DataFrame:
-    """Headered CSV files landing in ``folder``, parsed with a declared schema."""
+    """Headered CSV files landing in ``folder``, parsed with a declared schema.
+
+    Spark's file source ignores a file whose modification time is older than
+    ``max_file_age`` before the newest file it has seen (7 days by default).  An
+    export that lands late but keeps its original timestamp would be skipped
+    silently, so the default here accepts files of any age; the source then
+    remembers every file it has taken, which is one small entry per file.
+    """
     reader = (
         spark.readStream.schema(schema)
         .option("header", "true")
@@ -46,12 +54,23 @@ def csv_stream(
         .option("timestampFormat", timestamp_format)
         .option("timeZone", time_zone)
         .option("pathGlobFilter", "*.csv")
+        .option("maxFileAge", max_file_age)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(folder)
 
 
+def parquet_stream(
+    spark: SparkSession, folder: str, schema: StructType, max_file_age: str = "36500d"
+) -> DataFrame:
+    """Parquet files landing in ``folder`` as a stream, whatever their timestamps.
+
+    The input of the streaming KPIs; see :func:`csv_stream` for ``max_file_age``.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", max_file_age).parquet(folder)
+
+
 def start_csv_ingest(
     spark: SparkSession,
     source_folder: str,

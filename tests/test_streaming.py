@@ -105,3 +105,29 @@ def test_csv_ingest_resumes_without_duplicates(spark, scratch_dir):
     assert row.order_status == "deli,vered"
     assert str(row.order_purchase_timestamp) == "2022-02-01 10:00:00"
     assert row.order_approved_at is None
+
+
+def test_csv_ingest_takes_a_late_file_with_an_old_timestamp(spark, scratch_dir):
+    import time
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    header = ",".join(f.name for f in ingest.ORDERS_SCHEMA.fields)
+
+    def land(name, ids, age_days=0):
+        path = os.path.join(landing, f"{name}.csv")
+        with open(path, "w") as out:
+            out.write(header + "\n")
+            for i in ids:
+                out.write(f"o{i},c{i},delivered,2022-01-01 10:00:00,,,,2022-02-01 00:00:00\n")
+        stamp = time.time() - age_days * 86400
+        os.utime(path, (stamp, stamp))
+
+    table, checkpoint = os.path.join(scratch_dir, "orders"), os.path.join(scratch_dir, "cp")
+    land("2022-03", range(0, 3))
+    _finish(ingest.start_csv_ingest(spark, landing, table, checkpoint))
+    # A month exported long ago lands now, keeping its original modification time.
+    land("2022-01", range(3, 6), age_days=60)
+    _finish(ingest.start_csv_ingest(spark, landing, table, checkpoint))
+    got = spark.read.schema(ingest.ORDERS_SCHEMA).parquet(table)
+    assert sorted(r.order_id for r in got.collect()) == sorted(f"o{i}" for i in range(6))
