@@ -60,4 +60,6 @@ def with_position(
 
 def preview(df: DataFrame, n: int) -> DataFrame:
     """Up to n rows of a table, as stored; which rows is not defined."""
+    if n < 0:
+        raise ValueError(f"a preview needs n >= 0, got {n}")
     return df.limit(n)

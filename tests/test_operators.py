@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from marketlens.operators import (
@@ -99,3 +101,6 @@ def test_unpivot_labels_replace_distinct_preview(spark):
     dup = spark.createDataFrame([("a",), ("a",), (None,)], "s string")
     assert sorted(rows(distinct_values(dup, "s")), key=str) == sorted([("a",), (None,)], key=str)
     assert preview(dup, 2).count() == 2 and preview(dup, 10).count() == 3
+    assert preview(dup, 0).count() == 0
+    with pytest.raises(ValueError):
+        preview(dup, -1)
