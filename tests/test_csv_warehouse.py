@@ -171,3 +171,10 @@ def test_append_rejects_text_in_a_boolean_column(spark, scratch_dir):
     warehouse.append_csv(spark, write(scratch_dir, "c.csv", b"id,ok\n4,false\n5,\n"), root, "t")
     got = sorted(tuple(r) for r in warehouse.read_table(spark, root, "t").collect())
     assert got == [(1, True), (2, False), (4, False), (5, None)]
+
+
+def test_schema_catalog_file_names_with_spaces(spark, scratch_dir):
+    write(scratch_dir, "my file.csv", b"a,b\n1,2\n")
+    write(scratch_dir, "x%y.csv", b"c\n3\n")
+    got = [tuple(r) for r in warehouse.csv_schema_catalog(spark, scratch_dir).collect()]
+    assert got == [("my file.csv", 1, "a"), ("my file.csv", 2, "b"), ("x%y.csv", 1, "c")]
