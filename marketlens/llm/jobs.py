@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.llm.language import fit_languages, predict_languages
 from marketlens.llm.near_duplicates import near_duplicate_groups
+from marketlens.llm.personal_data import personal_data_report
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +17,20 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and which document of it to keep."""
     return near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    """A stable fold number of each document, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document; fold 2 of 4 is held out from learning."""
+    documents = _table(spark, folder, "documents").withColumn("held_out", _fold(4) == 2)
+    model = fit_languages(documents.where("not held_out"))
+    return predict_languages(documents, model, "doc_id", "held_out")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers and the like."""
+    return personal_data_report(_table(spark, folder, "documents"))
