@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.decontamination import contaminated_documents
 from marketlens.llm.language import fit_languages, predict_languages
+from marketlens.llm.mixing import mix_sources, taken_words
 from marketlens.llm.near_duplicates import near_duplicate_groups
 from marketlens.llm.personal_data import personal_data_report
+from marketlens.llm.placement import place_records
+
+#: The recipe of the training mix: sources weigh 3, 1 and 2 in turn, and give half as much again as there is.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_RATIO = 1.5
+
+STORAGE_SHARDS = 64
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +43,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds e-mail and IP addresses, card and phone numbers and the like."""
     return personal_data_report(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it was found."""
+    return contaminated_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the training mix takes."""
+    return taken_words(mix_sources(_table(spark, folder, "documents"), SOURCE_WEIGHTS, MIX_RATIO))
+
+
+def document_placement(spark: SparkSession, folder: str) -> DataFrame:
+    """The storage shard of every document."""
+    shards = [f"shard-{k:03d}" for k in range(STORAGE_SHARDS)]
+    return place_records(_table(spark, folder, "documents").select("doc_id", "source"), "doc_id", shards)
