@@ -43,7 +43,16 @@ def _byte_values() -> np.ndarray:
     return values
 
 
+def _letter_values() -> np.ndarray:
+    """The same values for letters alone; bytes of characters beyond ASCII count as letters."""
+    values = _byte_values()
+    ascii_letters = np.isin(np.arange(0x80), [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
+    values[:0x80][~ascii_letters] = 0
+    return values
+
+
 _VALUES = _byte_values()
+LETTERS = _letter_values()
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -93,13 +102,13 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def words(part: TextSlice) -> Words:
-    """The words of every row of a slice, in order."""
+def words(part: TextSlice, alphabet: np.ndarray = _VALUES) -> Words:
+    """The words of every row of a slice, in order; ``LETTERS`` as alphabet gives runs of letters."""
     n = len(part.data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(none.astype(np.uint64), none, np.zeros(len(part.offsets), np.int64))
-    values = _VALUES[part.data]
+    values = alphabet[part.data]
     inside = values != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,11 @@ from marketlens.llm.decontamination import contaminated_documents
 from marketlens.llm.language import fit_languages, predict_languages
 from marketlens.llm.mixing import mix_sources, taken_words
 from marketlens.llm.near_duplicates import near_duplicate_groups
+from marketlens.llm.neighbours import nearest_neighbours
 from marketlens.llm.personal_data import personal_data_report
 from marketlens.llm.placement import place_records
+from marketlens.llm.token_records import token_record_digest
+from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 
 #: The recipe of the training mix: sources weigh 3, 1 and 2 in turn, and give half as much again as there is.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -18,6 +23,11 @@ MIX_RATIO = 1.5
 
 STORAGE_SHARDS = 64
 
+NEIGHBOURS = 20
+NEIGHBOUR_RELAX = 1.0
+
+VOCABULARY = "byte_bpe_50k.json"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -59,3 +69,26 @@ def document_placement(spark: SparkSession, folder: str) -> DataFrame:
     """The storage shard of every document."""
     shards = [f"shard-{k:03d}" for k in range(STORAGE_SHARDS)]
     return place_records(_table(spark, folder, "documents").select("doc_id", "source"), "doc_id", shards)
+
+
+def vocabulary_path() -> str:
+    """The tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into token record files; place, length and checksum as read back from them."""
+    return token_record_digest(_table(spark, folder, "documents"), vocabulary_path())
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, NEIGHBOURS, NEIGHBOUR_RELAX)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; fold 0 of 5 is held out from learning."""
+    documents = _table(spark, folder, "documents").withColumn("held_out", _fold(5) == 0)
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    labelled = documents.where("not held_out").select("doc_id", "text").join(labels, "doc_id")
+    return score_toxicity(documents, fit_toxicity(labelled), "doc_id", "held_out")
