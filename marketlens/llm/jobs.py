@@ -12,6 +12,7 @@ from marketlens.llm.language import fit_languages, predict_languages
 from marketlens.llm.mixing import mix_sources, taken_words
 from marketlens.llm.near_duplicates import near_duplicate_groups
 from marketlens.llm.neighbours import nearest_neighbours
+from marketlens.llm.page_text import extract_main_text, fit_page_model
 from marketlens.llm.personal_data import personal_data_report
 from marketlens.llm.placement import place_records
 from marketlens.llm.token_records import token_record_digest
@@ -92,3 +93,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
     labelled = documents.where("not held_out").select("doc_id", "text").join(labels, "doc_id")
     return score_toxicity(documents, fit_toxicity(labelled), "doc_id", "held_out")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages")
+    return extract_main_text(pages, fit_page_model(pages))

@@ -220,6 +220,6 @@ def predict_languages(documents: DataFrame, model: LanguageModel, *carried: str)
     ``und`` with score 0. The smaller name wins a tie. Repeated rows all come
     back.
     """
-    read = documents.select("text", *carried)
+    read = documents.select(F.col("text").cast("string").alias("text to read"), *carried)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read.schema.fields[1:])
     return read.mapInArrow(_predict(model), f"{kept}, lang_pred string, score double")

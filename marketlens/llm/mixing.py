@@ -79,6 +79,11 @@ def document_sizes(documents: DataFrame, *carried: str) -> DataFrame:
     return read.mapInArrow(_count_words, f"{kept}, size long")
 
 
+def _text_key() -> Column:
+    """A digest of id and text; rows that agree in it are copies."""
+    return F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), F.col("text").cast("string")).cast("binary"))
+
+
 class Mix:
     """A drawn mix: what each source is due, and which block fills each slot.
 
@@ -99,7 +104,7 @@ class Mix:
         end = F.least(F.col("size"), (F.col("block") + 1) * BLOCK_WORDS - F.col("start"))
         spread = spread.withColumn("first_word", begin.cast("long")).withColumn("end_word", end.cast("long"))
         drawn = self.slots.groupBy("number", "block").agg(F.count("*").alias("times"))
-        return spread.join(drawn, ["number", "block"]).select("row", "doc_id", "number", "block", "first_word", "end_word", "times")
+        return spread.join(drawn, ["number", "block"]).select("row", "text_key", "first_word", "end_word", "times")
 
 
 def _draw(due: np.ndarray, seed: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -131,7 +136,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float], ratio: float, se
     an empty mix. Repeated rows are documents of their own.
     """
     spark = documents.sparkSession
-    named = documents.select("doc_id", F.col("source").cast("string").alias("source"), "text").withColumn("text_key", F.xxhash64("text"))
+    named = documents.select("doc_id", F.col("source").cast("string").alias("source"), "text").withColumn("text_key", _text_key())
     sized = materialize(document_sizes(named, "doc_id", "source", "text_key"))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
     sources.sort(key=lambda r: (r.source is None, (r.source or "").encode()))
@@ -172,3 +177,53 @@ def taken_words(mix: Mix) -> DataFrame:
     taken = mix.pieces().groupBy("row").agg(F.sum((F.col("end_word") - F.col("first_word")) * F.col("times")).alias("taken"))
     found = mix.placed.join(taken, "row", "left").join(F.broadcast(mix.recipe), "number")
     return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the taken words out of each text; neighbouring pieces stay one text."""
+    for batch in batches:
+        column, ranges = batch.column(0), batch.column(1).to_pylist()
+        for part in text_slices(column):
+            found = words(part)
+            data, texts = part.data.tobytes(), []
+            for k, taken in enumerate(ranges[part.first : part.last]):
+                first, last = found.bounds[k], found.bounds[k + 1]
+                if taken == [{"first_word": 0, "end_word": last - first}]:
+                    texts.append(data[part.offsets[k] : part.offsets[k + 1]])
+                    continue
+                edges = np.append(found.starts[first:last], part.offsets[k + 1])
+                texts.append(b"\n".join(data[edges[r["first_word"]] : edges[r["end_word"]]].rstrip() for r in taken))
+            whole = pa.array(texts, pa.binary()).cast(pa.string())
+            rest = [c.slice(part.first, part.last - part.first) for c in batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays([*rest, whole], [*batch.schema.names[2:], "taken_text"])
+
+
+def _joined_ranges() -> Column:
+    """Merge pieces that follow each other, in order."""
+    return F.expr(
+        """aggregate(array_sort(pieces), cast(array() as array<struct<first_word: bigint, end_word: bigint>>), (done, piece) ->
+            if(size(done) > 0 and element_at(done, -1).end_word = piece.first_word,
+               concat(slice(done, 1, size(done) - 1), array(named_struct('first_word', element_at(done, -1).first_word, 'end_word', piece.end_word))),
+               concat(done, array(piece))))"""
+    )
+
+
+def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
+    """The mix as documents, with all columns of ``documents``, which the mix was drawn from.
+
+    ``text`` holds the words that the mix takes, and ``n_chars`` counts them. A
+    document whose words are taken twice comes back as two rows. Documents that
+    the mix does not take are left out.
+    """
+    passes = mix.pieces().withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+    taken = passes.groupBy("row", "turn", "text_key").agg(F.collect_list(F.struct("first_word", "end_word")).alias("pieces"))
+    taken = taken.select("text_key", _joined_ranges().alias("ranges"))
+    rest = [c for c in documents.columns if c not in ("text", "n_chars")]
+    source = documents.withColumn("text_key", _text_key()).dropDuplicates(["text_key"])
+    read = source.join(taken, "text_key").select("text", "ranges", *rest)
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read.schema.fields[2:])
+    cut = read.mapInArrow(_cut, f"{kept}, taken_text string")
+    out = cut.withColumnRenamed("taken_text", "text")
+    if "n_chars" in documents.columns:
+        out = out.withColumn("n_chars", F.length("text").cast("long"))
+    return out.select(*documents.columns)

@@ -209,3 +209,15 @@ def near_duplicate_groups(documents: DataFrame, percent: int = LINK_PERCENT) ->
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
     )
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
+    """The rows of ``documents`` with one document of each near-duplicate group, with all their columns.
+
+    The smallest doc_id of a group stays. Of rows that repeat a doc_id one
+    stays, and rows without doc_id all stay.
+    """
+    found = near_duplicate_groups(documents, percent)
+    dropped = found.where("not kept").select("doc_id").distinct()
+    named = documents.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.select(*documents.columns).unionByName(documents.where("doc_id is null"))
