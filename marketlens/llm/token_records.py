@@ -18,10 +18,14 @@ left behind are in no index.
 
 from __future__ import annotations
 
+import functools
+import itertools
+import os
 import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,14 +39,19 @@ from tokenizers import Tokenizer
 from marketlens.llm.storage import materialize, new_folder
 
 END_ID = 2
-CACHED_PIECES = 400_000
+CACHED_PIECES = 800_000
+KEPT_PIECES = 300_000
 
 _HEAD = struct.Struct("<QI")
 _FOOT = struct.Struct("<I")
 
 #: Between two words that are parted by one space, where the tokenizer never joins text.
 _SEAM = re.compile(r"(?<=\S)(?= \S)")
-_ODD_SPACE = re.compile(r"\s\s|^\s|\s$|[^\S ]")
+_OTHER_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
+_CUT = "\x1e"
+
+#: The tokenizer parts a stop from a letter or digit before it, but not from a space or another sign.
+_BOUND_STOP = re.compile(r"[\W_][.,]")
 
 INDEX_COLUMNS = "doc_id long, file string, offset long, length long, n_tokens long"
 
@@ -77,38 +86,52 @@ def unframe(record: bytes) -> np.ndarray:
 class WordwiseTokenizer:
     """The tokenizer of a vocabulary file, remembering the ids of pieces it has seen.
 
-    A byte-level tokenizer never joins text across a single space between two
-    words, so the pieces between such seams can be encoded one by one. Names of
-    special tokens in a text are ordinary text.
+    A byte-level tokenizer never joins text across a single space or line break
+    between two words, so the pieces between such seams can be encoded one by
+    one. Names of special tokens in a text are ordinary text.
     """
 
     def __init__(self, vocabulary: str):
+        # Tasks already share out the cores; threads of the library would only compete for them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._kind = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self._known: dict[str, bytes] = {}
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
-        if _ODD_SPACE.search(text):
+        edges = text[:1].isspace() or text[-1:].isspace()
+        if edges or any(run in text for run in ("  ", " \n", "\n ", "\n\n")) or any(space in text for space in _OTHER_SPACES):
             return _SEAM.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
+        text = text.replace(" ", _CUT + " ").replace("\n", f"{_CUT}\n{_CUT}")
+        if text[0] not in ".," and not _BOUND_STOP.search(text):
+            text = text.replace(".", _CUT + ".").replace(",", _CUT + ",")
+        return text.split(_CUT)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
         pieces = [self._pieces(text) if text else [] for text in texts]
+        new = {piece for row in pieces for piece in row if piece not in self._known}
+        if len(self._known) + len(new) > CACHED_PIECES:
+            # Frequent pieces are met early, so the first ones are worth keeping.
+            self._known = dict(itertools.islice(self._known.items(), KEPT_PIECES))
+            new = {piece for row in pieces for piece in row if piece not in self._known}
         known = self._known
-        new = list({piece for row in pieces for piece in row if piece not in known})
-        if len(known) + len(new) > CACHED_PIECES:
-            known.clear()
-            new = list({piece for row in pieces for piece in row})
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
+        rest = list(new)
+        for at in range(0, len(rest), 1000):
+            some = rest[at : at + 1000]
             for piece, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                known[piece] = np.array(found.ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join([known[piece] for piece in row]), np.uint32) for row in pieces]
+                known[piece] = array(self._kind, found.ids).tobytes()
+        return [np.frombuffer(b"".join([known[piece] for piece in row]), self._kind).astype(np.uint32) for row in pieces]
+
+
+@functools.cache
+def _tokenizer(vocabulary: str) -> WordwiseTokenizer:
+    """One tokenizer per Python worker, so that its memory serves all tasks of the worker."""
+    return WordwiseTokenizer(vocabulary)
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
@@ -120,7 +143,7 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
 def _write(folder: str, vocabulary: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _file_system(folder)
-        tokenizer = WordwiseTokenizer(vocabulary)
+        tokenizer = _tokenizer(vocabulary)
         name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.rec"
         offset, out = 0, None
         try:
