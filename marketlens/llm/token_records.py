@@ -39,8 +39,10 @@ from tokenizers import Tokenizer
 from marketlens.llm.storage import materialize, new_folder
 
 END_ID = 2
-CACHED_PIECES = 800_000
-KEPT_PIECES = 300_000
+
+#: Pieces of text whose ids a Python worker remembers during a task, and between tasks.
+CACHED_PIECES = 500_000
+KEPT_PIECES = 150_000
 
 _HEAD = struct.Struct("<QI")
 _FOOT = struct.Struct("<I")
@@ -111,13 +113,16 @@ class WordwiseTokenizer:
             text = text.replace(".", _CUT + ".").replace(",", _CUT + ",")
         return text.split(_CUT)
 
+    def trim(self) -> None:
+        """Forget all but the first pieces; frequent ones are met early."""
+        self._known = dict(itertools.islice(self._known.items(), KEPT_PIECES))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
         pieces = [self._pieces(text) if text else [] for text in texts]
         new = {piece for row in pieces for piece in row if piece not in self._known}
         if len(self._known) + len(new) > CACHED_PIECES:
-            # Frequent pieces are met early, so the first ones are worth keeping.
-            self._known = dict(itertools.islice(self._known.items(), KEPT_PIECES))
+            self.trim()
             new = {piece for row in pieces for piece in row if piece not in self._known}
         known = self._known
         rest = list(new)
@@ -169,6 +174,8 @@ def _write(folder: str, vocabulary: str, end_id: int):
         finally:
             if out is not None:
                 out.close()
+            tokenizer.trim()
+            pa.default_memory_pool().release_unused()
 
     return run
 
