@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.columnar import TextSlice, mix, text_slices
+from marketlens.llm.storage import map_batches
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -124,7 +125,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     languages = sorted(r.lang for r in labelled.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS)))
-    counted = labelled.mapInArrow(_count(languages), "language int, bucket int, n long")
+    counted = labelled.transform(map_batches, _count(languages), "language int, bucket int, n long")
     sums = counted.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((len(languages), BUCKETS), 0.5)
     counts[sums.column("language").to_numpy(), sums.column("bucket").to_numpy()] += sums.column("n").to_numpy()
@@ -222,4 +223,4 @@ def predict_languages(documents: DataFrame, model: LanguageModel, *carried: str)
     """
     read = documents.select(F.col("text").cast("string").alias("text to read"), *carried)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read.schema.fields[1:])
-    return read.mapInArrow(_predict(model), f"{kept}, lang_pred string, score double")
+    return read.transform(map_batches, _predict(model), f"{kept}, lang_pred string, score double")

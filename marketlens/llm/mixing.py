@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.columnar import text_slices, words
 from marketlens.llm.running_totals import with_start
-from marketlens.llm.storage import materialize
+from marketlens.llm.storage import map_batches, materialize
 
 BLOCK_WORDS = 256
 SHARD_SLOTS = 1 << 15
@@ -76,7 +76,7 @@ def document_sizes(documents: DataFrame, *carried: str) -> DataFrame:
     """The carried columns of ``documents`` and ``size``, the number of words in its text (null: 0)."""
     read = documents.select(F.col("text").cast("string"), *carried)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read.schema.fields[1:])
-    return read.mapInArrow(_count_words, f"{kept}, size long")
+    return read.transform(map_batches, _count_words, f"{kept}, size long")
 
 
 def _text_key() -> Column:
@@ -163,7 +163,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float], ratio: float, se
         begun += counts
     plan = spark.createDataFrame(draws, "shard int, number int, begun long, n long, blocks long, key long")
     nth = F.explode(F.sequence(F.col("begun"), F.col("begun") + F.col("n") - 1))
-    slots = plan.select("shard", "number", "blocks", "key", nth.alias("nth")).mapInArrow(_fill, "shard int, number int, block long")
+    slots = plan.select("shard", "number", "blocks", "key", nth.alias("nth")).transform(map_batches, _fill, "shard int, number int, block long")
     return Mix(recipe, placed, slots)
 
 
@@ -222,7 +222,7 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     source = documents.withColumn("text_key", _text_key()).dropDuplicates(["text_key"])
     read = source.join(taken, "text_key").select("text", "ranges", *rest)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read.schema.fields[2:])
-    cut = read.mapInArrow(_cut, f"{kept}, taken_text string")
+    cut = read.transform(map_batches, _cut, f"{kept}, taken_text string")
     out = cut.withColumnRenamed("taken_text", "text")
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.length("text").cast("long"))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.columnar import mix, shingles, text_slices, words
 from marketlens.llm.components import connected_components
-from marketlens.llm.storage import materialize
+from marketlens.llm.storage import map_batches, materialize
 
 BANDS = 32
 BAND_SLOTS = 6
@@ -181,7 +181,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = LINK_PERCENT) ->
     if percent < 80:
         raise ValueError("bands are laid out for similarities of 80 percent and more")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketched = materialize(documents.mapInArrow(_sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
+    sketched = materialize(documents.transform(map_batches, _sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
 
     some = sketched.where("n_shingles > 0 and doc_id is not null")
     classes = some.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
@@ -192,13 +192,13 @@ def near_duplicate_groups(documents: DataFrame, percent: int = LINK_PERCENT) ->
     loose = materialize(loose)
     sizes = loose.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK_DOCUMENTS)).cast("int").alias("blocks"))
     members = loose.join(sizes, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("loose"), "blocks")
-    sets = documents.join(members, "doc_id").mapInArrow(_sets, "doc_id long, loose long, blocks int, shingles binary")
+    sets = documents.join(members, "doc_id").transform(map_batches, _sets, "doc_id long, loose long, blocks int, shingles binary")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = sets.withColumn("own", block).withColumn("other", other).where("own != other or blocks = 1")
     dealt = dealt.select("loose", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "doc_id", "shingles")
     keys = ["loose", "left", "right"]
-    links = dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_verify(percent), "a long, b long")
+    links = dealt.repartition(*keys).sortWithinPartitions(*keys).transform(map_batches, _verify(percent), "a long, b long")
 
     groups = connected_components(links).select(F.col("id").alias("first_id"), "component")
     placed = classes.join(groups, "first_id", "left").select(

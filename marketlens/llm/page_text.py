@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.storage import map_batches
+
 SAMPLE_PAGES = 2000
 SAMPLE_CHARACTERS = 100_000
 BUCKETS = 1 << 14
@@ -293,4 +295,4 @@ def extract_main_text(pages: DataFrame, model: PageModel) -> DataFrame:
     rows all come back.
     """
     read = pages.select(F.col("html").cast("string"), F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"))
-    return read.mapInArrow(_extract(model), "page_id long, url string, text string, n_chars long")
+    return read.transform(map_batches, _extract(model), "page_id long, url string, text string, n_chars long")

@@ -26,6 +26,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from marketlens.llm.storage import map_batches
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 ADDED_KINDS = ("iban", "national_id")
 KEEP_SCORE = 0.6
@@ -179,4 +181,4 @@ def personal_data_report(documents: DataFrame) -> DataFrame:
     """
     read = documents.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text")
     counts = ", ".join(f"n_{kind} long" for kind in BASE_KINDS)
-    return read.mapInArrow(_scan, f"doc_id long, {counts}, base_sha256 string, spans string")
+    return read.transform(map_batches, _scan, f"doc_id long, {counts}, base_sha256 string, spans string")

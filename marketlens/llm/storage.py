@@ -11,6 +11,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Rows that travel to Python at once. Texts are long, so Spark's default of 10,000 takes much memory.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder's path, as an URI where the setting holds one."""
@@ -33,3 +37,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once, and keep it where it outlives lost executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def map_batches(frame: DataFrame, function, schema: str) -> DataFrame:
+    """``mapInArrow`` with small batches; lowers the session's batch size where it is larger."""
+    spark = frame.sparkSession
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    return frame.mapInArrow(function, schema)

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlens.llm.storage import materialize, new_folder
+from marketlens.llm.storage import map_batches, materialize, new_folder
 
 END_ID = 2
 
@@ -193,7 +193,7 @@ def write_token_records(documents: DataFrame, folder: str, vocabulary: str, end_
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     read = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ordered = read.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
-    return materialize(ordered.mapInArrow(_write(folder, vocabulary, end_id), INDEX_COLUMNS))
+    return materialize(ordered.transform(map_batches, _write(folder, vocabulary, end_id), INDEX_COLUMNS))
 
 
 def _read(folder: str, before: dict[str, int]):
@@ -233,7 +233,7 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
     for row in index.groupBy("file").agg(F.sum("n_tokens").alias("n")).orderBy("file").collect():
         before[row.file] = reached
         reached += row.n
-    return index.mapInArrow(_read(folder, before), "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return index.transform(map_batches, _read(folder, before), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_record_digest(documents: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:

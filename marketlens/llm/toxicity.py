@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.columnar import LETTERS, TextSlice, mix, text_slices, words
+from marketlens.llm.storage import map_batches
 
 SAMPLE_DOCUMENTS = 6000
 SAMPLE_CHARACTERS = 20_000
@@ -262,4 +263,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *carried: str) ->
     """
     read = documents.select(F.col("text").cast("string"), *carried)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read.schema.fields[1:])
-    return read.mapInArrow(_score(model), f"{kept}, score double, predicted int, toxic_offsets array<long>")
+    return read.transform(map_batches, _score(model), f"{kept}, score double, predicted int, toxic_offsets array<long>")
