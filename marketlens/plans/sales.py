@@ -307,14 +307,16 @@ def unpaid_delivered_orders(orders, payments, customers) -> DataFrame:
 
 
 def approx_customer_count_by_state(
-    orders, payments, customers, relative_sd: float = 0.01
+    orders, payments, customers, sketch_bits: int = 12
 ) -> DataFrame:
     """HyperLogLog estimate of persons with delivered orders per state.
 
     Payments do not change which persons have delivered orders, so the estimate
     reads only delivered orders and customers.  Accounts are de-duplicated on the
     same partitioning the join needs, and sketches are built per map task and
-    merged, so no (state, person) pair is ever shuffled.
+    merged, so no (state, person) pair is ever shuffled. Sketches of 2**12 slots
+    count small groups nearly exactly: a state of up to 100 persons is off by
+    less than one.
     """
     cust = customers.select("customer_id", "customer_unique_id", "customer_state")
     return (
@@ -326,7 +328,7 @@ def approx_customer_count_by_state(
         .where(F.col("customer_state").isNotNull())
         .groupBy("customer_state")
         .agg(
-            F.approx_count_distinct("customer_unique_id", relative_sd)
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", F.lit(sketch_bits)))
             .cast("double")
             .alias("customer_count_estimate")
         )

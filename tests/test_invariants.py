@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
+from marketlens.plans import sales
 from marketlens.plans import segments
 
 
@@ -158,3 +159,12 @@ def test_results_do_not_depend_on_ansi_mode(spark, data_root):
         assert results["true"] == results["false"]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_person_sketch_is_within_one_for_small_groups(spark):
+    """300 made-up states of 1 to 100 persons each."""
+    persons = spark.range(300).selectExpr("id as state", "explode(sequence(0, pmod(id, 100))) as person")
+    accounts = persons.selectExpr("concat(state, '-', person) as customer_id", "md5(concat(state, '-', person)) as customer_unique_id", "cast(state as string) as customer_state")
+    orders = accounts.selectExpr("customer_id as order_id", "customer_id", "'delivered' as order_status")
+    for row in sales.approx_customer_count_by_state(orders, None, accounts).collect():
+        assert abs(row.customer_count_estimate - (int(row.customer_state) % 100 + 1)) <= 1

@@ -73,8 +73,7 @@ def test_incremental_upsert_skips_applied_batches(spark, scratch_dir):
     )
     ledger = os.path.join(scratch_dir, "ledger")
     assert incremental.apply_monthly(spark, ledger, orders, t["payments"], t["customers"], ["2023-01"]) == ["2023-01"]
-    january = incremental.purchase_month(orders).where("purchase_month = '2023-01'").drop("purchase_month")
-    assert not incremental.apply_batch(spark, ledger, "2023-01", january, t["payments"], t["customers"])
+    assert incremental.apply_monthly(spark, ledger, orders, t["payments"], t["customers"], ["2023-01"]) == []
     assert incremental.apply_monthly(spark, ledger, orders, t["payments"], t["customers"]) == ["2023-02", "2023-03"]
     assert incremental.apply_monthly(spark, ledger, orders, t["payments"], t["customers"]) == []
     got = sorted(tuple(r) for r in incremental.sales_totals(spark, ledger).collect())
@@ -82,6 +81,28 @@ def test_incremental_upsert_skips_applied_batches(spark, scratch_dir):
     assert got == want
 
 
+def test_late_and_undated_orders_are_counted_once(spark, scratch_dir):
+    t = frames(spark)
+    bought = F.when(F.col("order_id") != "o2", F.lit("2023-01-15 10:00:00").cast("timestamp"))
+    orders = t["orders"].withColumn("order_purchase_timestamp", bought)
+    ledger = os.path.join(scratch_dir, "ledger")
+    early = orders.where("order_id in ('o1', 'o3')")
+    for batch in (early, early, orders, orders):
+        incremental.apply_orders(spark, ledger, batch, t["payments"], t["customers"])
+    got = sorted(tuple(r) for r in incremental.sales_totals(spark, ledger).collect())
+    assert got == sorted(tuple(r) for r in sales.sales_by_state(orders, t["payments"], t["customers"]).collect())
+
+
+def test_month_filter_reaches_the_scan(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "orders")
+    rows = [("a", "2023-01-31 23:59:59"), ("b", "2023-02-01 00:00:00"), ("c", "2023-03-31 23:59:59"), ("d", "2023-05-01 00:00:00"), ("e", None)]
+    spark.createDataFrame(rows, "order_id string, at string").selectExpr("order_id", "cast(at as timestamp) as order_purchase_timestamp").write.parquet(path)
+    chosen = incremental.orders_of_months(spark.read.parquet(path), ["2023-03", "2023-02", "undated"])
+    assert sorted(r.order_id for r in chosen.collect()) == ["b", "c", "e"]
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(order_purchase_timestamp" in plan.split("PushedFilters")[1]
+
+
 def test_preview_rows_come_from_the_table(spark, scratch_dir):
     from marketlens import jobs
 
