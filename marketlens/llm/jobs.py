@@ -90,9 +90,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; fold 0 of 5 is held out from learning."""
     documents = _table(spark, folder, "documents").withColumn("held_out", _fold(5) == 0)
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    labelled = documents.where("not held_out").select("doc_id", "text").join(labels, "doc_id")
-    return score_toxicity(documents, fit_toxicity(labelled), "doc_id", "held_out")
+    model = fit_toxicity(documents.where("not held_out"), _table(spark, folder, "labels"))
+    return score_toxicity(documents, model, "doc_id", "held_out")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.columnar import LETTERS, TextSlice, mix, text_slices, words
+from marketlens.llm.sampling import draw_limit
 from marketlens.llm.storage import map_batches
 
 SAMPLE_DOCUMENTS = 6000
@@ -85,7 +86,7 @@ def forward_odds(weight: np.ndarray, bounds: np.ndarray, follow: np.ndarray) ->
     carry = np.tile(np.eye(2), (len(row), 1, 1))
     for t in range(longest):
         k = active[t]
-        step = carry[:k] @ follow
+        step = (carry[:k].reshape(-1, 2) @ follow).reshape(-1, 2, 2)
         step[:, :, 1] *= weight[start[:k] + t, None]
         carry[:k] = step / step.sum(axis=(1, 2), keepdims=True)
     moved = np.empty_like(carry)
@@ -147,41 +148,68 @@ def _summary(chance: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(lengths)), np.log1p(total), np.log1p(share), top])
 
 
-def _mark(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+class Sample(NamedTuple):
+    """Feature buckets of each different word, the word of each token, and each row's range of tokens."""
+
+    features: np.ndarray
+    words: np.ndarray
+    bounds: np.ndarray
+
+
+def _sample(column: pa.Array) -> Sample:
+    """The tokens of a text column, with features once a word, as a word comes up many times."""
+    factors = mix(np.arange(1, 2 + len(PREFIX_BYTES), dtype=np.uint64)) | np.uint64(1)
+    keys, names, features, lengths = [], [], [], []
+    for part in text_slices(column):
+        found = tokens(part)
+        key = (found.features.astype(np.uint64) * factors).sum(axis=1, dtype=np.uint64)
+        name, first = np.unique(key, return_index=True)
+        keys.append(key)
+        names.append(name)
+        features.append(found.features[first])
+        lengths.append(np.diff(found.bounds))
+    name, first = np.unique(np.concatenate(names), return_index=True)
+    return Sample(np.concatenate(features)[first], np.searchsorted(name, np.concatenate(keys)), np.concatenate([[0], np.cumsum(np.concatenate(lengths))]))
+
+
+def _mark(sample: Sample, toxic: np.ndarray) -> np.ndarray:
     """Tokens of toxic documents that stand out by word or beginning."""
-    counts = [np.bincount(features[toxic == side].ravel(), minlength=BUCKETS).astype(float) for side in (False, True)]
-    rate = [(c + 0.5) / max(1, int((toxic == side).sum())) for c, side in zip(counts, (False, True), strict=True)]
+    counts, rate = [], []
+    for side in (False, True):
+        times = np.bincount(sample.words[toxic == side], minlength=len(sample.features))
+        counts.append(np.bincount(sample.features.ravel(), np.repeat(times, sample.features.shape[1]), minlength=BUCKETS))
+        rate.append((counts[-1] + 0.5) / max(1, times.sum()))
     stands_out = (rate[1] > MARK_RATIO * rate[0]) & (counts[1] >= 4)
     stands_out[0] = False
-    return toxic & stands_out[features].any(axis=1)
+    return toxic & stands_out[sample.features].any(axis=1)[sample.words]
 
 
-def _fit_chain(features: np.ndarray, bounds: np.ndarray, marked: np.ndarray) -> ToxicityModel:
+def _fit_chain(sample: Sample, marked: np.ndarray) -> ToxicityModel:
     """Maximise the likelihood of the marked tokens by adaptive gradient steps."""
-    n = len(marked)
-    used, codes = np.unique(features, return_inverse=True)
-    codes = codes.reshape(features.shape)
+    bounds = sample.bounds
+    used, codes = np.unique(sample.features, return_inverse=True)
+    codes = codes.reshape(sample.features.shape)
     weights, bias, follow = np.zeros(len(used)), -4.0, np.zeros((2, 2))
     past = [np.full(len(used), 1e-6), 1e-6, np.full((2, 2), 1e-6)]
     # Each row's chain begins and ends in a clean state, so a step leads into every token and one out of the last.
-    first = np.zeros(n, bool)
+    first = np.zeros(len(marked), bool)
     first[bounds[:-1][np.diff(bounds) > 0]] = True
     before = np.where(first, False, np.roll(marked, 1))
     seen = np.array([[(~before & ~marked).sum(), (~before & marked).sum()], [(before & ~marked).sum(), (before & marked).sum()]], float)
     for _ in range(FIT_TURNS):
-        weight = np.exp(np.clip(weights[codes].sum(axis=1) + bias, -30, 30))
+        weight = np.exp(np.clip(weights[codes].sum(axis=1) + bias, -30, 30))[sample.words]
         factors = np.exp(follow)
         ahead, back = _both_ways(weight, bounds, factors)
         chance = ahead * back / weight
-        chance = chance / (1 + chance)
-        miss = chance - marked
+        miss = chance / (1 + chance) - marked
         prior = np.where(first, 0.0, np.roll(ahead, 1))
-        joint = np.stack([factors[0, 0] * np.ones(n), factors[0, 1] * back, factors[1, 0] * prior, factors[1, 1] * prior * back])
-        expected = (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2)
+        total = factors[0, 0] + factors[0, 1] * back + prior * (factors[1, 0] + factors[1, 1] * back)
+        into = factors * [[(1 / total).sum(), (back / total).sum()], [(prior / total).sum(), (prior * back / total).sum()]]
+        per_word = np.bincount(sample.words, miss, minlength=len(codes))
         steps = [
-            np.bincount(codes.ravel(), np.repeat(miss, codes.shape[1]), minlength=len(used)) + 0.1 * weights,
+            np.bincount(codes.ravel(), np.repeat(per_word, codes.shape[1]), minlength=len(used)) + 0.1 * weights,
             miss.sum(),
-            expected - seen + 0.1 * follow,
+            into - seen + 0.1 * follow,
         ]
         past = [p + s * s for p, s in zip(past, steps, strict=True)]
         weights = weights - 0.5 * steps[0] / np.sqrt(past[0])
@@ -204,33 +232,30 @@ def _fit_curve(seen: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return curve
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Learn from ``labelled`` (text, toxic), of which at most ``sample`` rows go to the driver.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
+    """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic); at most ``sample`` texts go to the driver.
 
-    The sample is the same in every run: the rows whose texts have the smallest
-    hashes, among texts of up to 20,000 characters. Rows with a null text or
-    label are left out. Without both labels the model scores every text alike.
+    The sample is the same in every run: the labelled texts with the smallest
+    hashes, each once, among texts of up to 20,000 characters. Rows with a null
+    text or label are left out. Without both labels the model scores every text
+    alike.
     """
-    usable = labelled.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    usable = usable.where(F.col("toxic").isin(0, 1) & (F.length("text") <= SAMPLE_CHARACTERS))
-    drawn = usable.orderBy(F.xxhash64("text"), "toxic").limit(sample).toArrow().combine_chunks()
-    labels = drawn.column("toxic").to_numpy().astype(bool)
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).where(F.length("text") <= SAMPLE_CHARACTERS)
+    marks = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
+    hashes = texts.select("doc_id", F.xxhash64("text").alias("hash")).join(marks, "doc_id").select("hash")
+    near = texts.where(F.xxhash64("text") <= draw_limit(hashes, sample)).join(marks, "doc_id").select("text", "toxic").distinct()
+    drawn = near.orderBy(F.xxhash64("text"), "toxic").limit(sample).toArrow().combine_chunks()
+    toxic = drawn.column("toxic").to_numpy().astype(bool)
+    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     flat = ToxicityModel(np.zeros(BUCKETS), -4.0, np.ones((2, 2)), np.array([np.log(share / (1 - share)), 0.0, 0.0, 0.0]))
-    if labels.all() or not labels.any():
+    if toxic.all() or not toxic.any():
         return flat
-    column = drawn.column("text")
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-    parts = [tokens(part) for part in text_slices(column)]
-    features = np.concatenate([p.features for p in parts])
-    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.bounds) for p in parts]))])
-    if not len(features):
+    found = _sample(drawn.column("text").chunk(0))
+    if not len(found.words):
         return flat
-    marked = _mark(features, np.repeat(labels, np.diff(bounds)))
-    model = _fit_chain(features, bounds, marked)
-    chance = marginals(_unary(model, features), bounds, model.follow)
-    return model._replace(curve=_fit_curve(_summary(chance, bounds), labels.astype(float)))
+    model = _fit_chain(found, _mark(found, np.repeat(toxic, np.diff(found.bounds))))
+    chance = marginals(_unary(model, found.features)[found.words], found.bounds, model.follow)
+    return model._replace(curve=_fit_curve(_summary(chance, found.bounds), toxic.astype(float)))
 
 
 def _score(model: ToxicityModel):

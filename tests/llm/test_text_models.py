@@ -66,8 +66,8 @@ def test_toxicity_held_out(spark, sample):
 def test_toxic_words_are_found_where_they_stand(spark, make_documents):
     # Made-up insults and made-up prose.
     insult = [("you absolute blorft today" if k % 2 else "you kind person today", k % 2) for k in range(60)]
-    labelled = spark.createDataFrame([(f"{text} {k}", toxic) for k, (text, toxic) in enumerate(insult)], "text string, toxic int")
-    model = toxicity.fit_toxicity(labelled)
+    labelled = spark.createDataFrame([(k, f"{text} {k}", toxic) for k, (text, toxic) in enumerate(insult)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(labelled.drop("toxic"), labelled.drop("text"))
     rows = [(1, "é a blorft", None, None), (2, None, None, None), (3, "", None, None), (4, "kind person", None, None)]
     found = toxicity.score_toxicity(make_documents(rows), model, "doc_id").orderBy("doc_id").collect()
     assert [r.predicted for r in found] == [1, 0, 0, 0]
@@ -76,7 +76,8 @@ def test_toxic_words_are_found_where_they_stand(spark, make_documents):
 
 
 def test_toxicity_with_one_label_only(spark, make_documents):
-    model = toxicity.fit_toxicity(spark.createDataFrame([("a", 0), ("b", None)], "text string, toxic int"))
+    labelled = spark.createDataFrame([(1, "a", 0), (2, "b", None)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(labelled.drop("toxic"), labelled.drop("text"))
     assert toxicity.score_toxicity(make_documents([(1, "a", None, None)]), model, "doc_id").first().predicted == 0
 
 
