@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.sampling import draw_limit
 from marketlens.llm.storage import map_batches
 
 SAMPLE_PAGES = 2000
@@ -251,12 +252,13 @@ def content_chances(model: PageModel, tree: Tree) -> np.ndarray:
 def fit_page_model(pages: DataFrame, sample: int = SAMPLE_PAGES) -> PageModel:
     """Learn from up to ``sample`` pages (html) that mark their article, the same ones in every run.
 
-    Pages of over 100,000 characters are not learned from. Without any labelled
+    Equal pages count once, and pages of over 100,000 characters are not learned from. Without any labelled
     page the known tags and names decide.
     """
     source = F.col("html").cast("string")
     marked = pages.select(source.alias("html")).where(F.length("html").between(1, SAMPLE_CHARACTERS) & F.col("html").rlike("(?i)<(article|main)[\\s>]"))
-    rows = marked.orderBy(F.xxhash64("html")).limit(sample).collect()
+    drawn = marked.where(F.xxhash64("html") <= draw_limit(marked.select(F.xxhash64("html")), sample)).distinct()
+    rows = drawn.orderBy(F.xxhash64("html")).limit(sample).collect()
     parsed = [page for row in rows if labels(page := parse(row.html)) is not None]
     content = [labels(page) for page in parsed]
     return fit(forest(parsed), np.concatenate(content) if content else np.zeros(0, bool))
