@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.model import DELIVERED_STATUSES, FAILED_STATUSES, RAW_TABLES
 from marketlens.operators import preview
-from marketlens.plans import failures, quality, reports, risk, runs, sales, segments, steps
+from marketlens.plans import failures, quality, reports, risk, runs, sales, segments, service, steps
 from marketlens.session import scratch_path
 from marketlens.sources.tables import TableFolder
 
@@ -317,6 +317,27 @@ def order_failure_risk_metrics(spark, folder) -> DataFrame:
     return risk.holdout_metrics(order_failure_risk_model(spark, folder))
 
 
+# ---------------------------------------------------------------- service and sellers
+
+
+def delivery_delay_by_state(spark, folder) -> DataFrame:
+    """Share of late deliveries and mean delay in days per customer state."""
+    t = TableFolder(spark, folder)
+    return service.delivery_delay_by_state(t.orders, t.customers)
+
+
+def review_score_by_category(spark, folder) -> DataFrame:
+    """Review scores per English category, next to its failure rate."""
+    t = TableFolder(spark, folder)
+    return service.review_score_by_category(t.orders, t.items, t.reviews, t.products, t.translation)
+
+
+def seller_sales_by_state(spark, folder) -> DataFrame:
+    """Delivered item value per seller state."""
+    t = TableFolder(spark, folder)
+    return service.seller_sales_by_state(t.orders, t.items, t.sellers)
+
+
 # ---------------------------------------------------------------- pipeline steps
 
 
