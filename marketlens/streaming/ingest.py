@@ -38,6 +38,9 @@ def csv_stream(
 ) -> DataFrame:
     """Headered CSV files landing in ``folder``, parsed with a declared schema.
 
+    A file whose header differs from the schema in names or order fails the
+    stream, as its values would end up in the wrong columns.
+
     Spark's file source ignores a file whose modification time is older than
     ``max_file_age`` before the newest file it has seen (7 days by default).  An
     export that lands late but keeps its original timestamp would be skipped
@@ -47,6 +50,7 @@ def csv_stream(
     reader = (
         spark.readStream.schema(schema)
         .option("header", "true")
+        .option("enforceSchema", "false")
         .option("multiLine", "true")
         .option("quote", '"')
         .option("escape", '"')

@@ -5,7 +5,10 @@ Orders arrive in files written by the test; their content is made up.
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.plans import failures, sales
 from marketlens.streaming import ingest, kpis
@@ -131,3 +134,14 @@ def test_csv_ingest_takes_a_late_file_with_an_old_timestamp(spark, scratch_dir):
     _finish(ingest.start_csv_ingest(spark, landing, table, checkpoint))
     got = spark.read.schema(ingest.ORDERS_SCHEMA).parquet(table)
     assert sorted(r.order_id for r in got.collect()) == sorted(f"o{i}" for i in range(6))
+
+
+def test_csv_ingest_rejects_a_reordered_header(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing_reordered")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.csv"), "w") as out:
+        out.write("customer_id,order_id\nc1,o1\n")
+    schema = StructType.fromDDL("order_id string, customer_id string")
+    table, checkpoint = (os.path.join(scratch_dir, f"reordered_{part}") for part in ("table", "checkpoint"))
+    with pytest.raises(StreamingQueryException):
+        _finish(ingest.start_csv_ingest(spark, landing, table, checkpoint, schema))
