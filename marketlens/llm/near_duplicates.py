@@ -111,8 +111,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the sets to their components, found on exact overlaps of all pairs."""
     n = len(ids)
-    sizes = np.array([len(s) for s in sets], dtype=np.float32)
-    owners = np.repeat(np.arange(n), sizes.astype(np.int64))
+    sizes = np.array([len(s) for s in sets])
+    owners = np.repeat(np.arange(n), sizes)
     _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts > 1
     numbers = np.cumsum(shared) - 1
@@ -126,7 +126,6 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tup
         part = np.zeros((n, width), np.float32)
         part[owners[a:b], codes[a:b] - low] = 1
         common += part @ part.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
     links, left = [], np.ones(n, bool)
     for start in range(n):
         if not left[start]:
@@ -135,7 +134,8 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tup
         edge = [start]
         while edge:
             at = edge.pop()
-            new = np.flatnonzero(linked[at] & left)
+            overlap = common[at].astype(np.int64)
+            new = np.flatnonzero((100 * overlap >= percent * (sizes[at] + sizes - overlap)) & left)
             left[new] = False
             edge.extend(new.tolist())
             links.extend((int(ids[start]), int(ids[k])) for k in new)
