@@ -16,10 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.storage import materialize
+
 WINDOW_WORDS = 5
 LEAST_COVERED = 0.8
 LEAST_CONSISTENT = 0.8
 
+#: Up to this many benchmark windows, some 20 MB, go to every executor; with more, documents are shuffled by window.
+MOST_SENT_WINDOWS = 250_000
+
 #: Units that follow a number: length, mass, volume, time, money, temperature, speed and shares.
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons pound pounds ounce ounces ml l liter liters "
@@ -97,15 +102,17 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     Repeated rows of either table count once.
     """
     documents = documents.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id is not null and text is not null")
-    items = _item_windows(benchmark)
+    items = materialize(_item_windows(benchmark))
     wanted = items.select("window", "item", "form", "total").distinct()
+    if items.count() <= MOST_SENT_WINDOWS:
+        wanted = F.broadcast(wanted)
 
     read = documents.withColumn("words", _words(F.col("text"), True)).withColumn("template", _template("words"))
     seen = read.select("doc_id", F.explode(F.array_distinct(_windows("template"))).alias("window"))
     hits = seen.join(wanted, "window").groupBy("doc_id", "item", "form", "total").agg(F.countDistinct("window").alias("found"))
     likely = hits.where(F.col("found") >= LEAST_COVERED * F.col("total")).groupBy("doc_id", "item").agg(F.max(F.col("found") / F.col("total")).alias("covered"))
 
-    return _consistent(documents, items, likely)
+    return _consistent(documents, items, materialize(likely))
 
 
 def _consistent(documents: DataFrame, items: DataFrame, likely: DataFrame) -> DataFrame:
