@@ -22,6 +22,9 @@ from marketlens.llm.token_records import token_record_digest
 #: Share of a document that must be in its main language.
 LEAST_LANGUAGE_SHARE = 0.5
 
+#: Documents that share this percentage of their five-word runs count as copies of one text.
+COPY_PERCENT = 80
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a main language; fill in missing language labels."""
@@ -32,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, COPY_PERCENT)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marketlens.llm import near_duplicates
 from marketlens.llm.components import connected_components, union_find
 from marketlens.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
@@ -67,6 +68,15 @@ def test_one_document_of_each_group_stays(make_documents, rows):
     assert kept.columns == make_documents([]).columns
 
 
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark, make_documents):
+    words = prose(3, 104).split(" ")
+    texts = [" ".join(words), " ".join([*words[:50], "changed", *words[51:70], "again", *words[71:]])]
+    one, two = map(shingle_set, texts)
+    assert 0.81 < len(one & two) / len(one | two) < 0.83
+    documents = make_documents([(k, text, "en", "s") for k, text in enumerate(texts)])
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()] == [0]
+
+
 def test_empty_table(make_documents):
     assert near_duplicate_groups(make_documents([])).collect() == []
 
