@@ -117,15 +117,25 @@ def _context_score(kind: str, text: str, start: int, end: int) -> float:
     return _PRIOR[kind] + _HINT_WEIGHT * bool(_HINTS[kind].search(near))
 
 
-def _added(text: str) -> Iterator[Span]:
-    for found in _IBAN.finditer(text):
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Look on right after each confirmed number, and inside a candidate that no end confirms."""
+    found = _IBAN.search(text)
+    while found:
+        start = found.start()
+        free = start + 4
         # In capitals the pattern runs into the next words, so shorter ends are tried as well.
-        ends = [found.end(), *(found.start() + gap.start() for gap in reversed(list(_GAP.finditer(found[0]))))]
-        for end in ends:
-            account = text[found.start() : end].replace(" ", "")
+        for end in [found.end(), *(start + gap.start() for gap in reversed(list(_GAP.finditer(found[0]))))]:
+            account = text[start:end].replace(" ", "")
             if 15 <= len(account) <= 34 and passes_mod_97(account):
-                yield Span("iban", found.start(), end, _context_score("iban", text, found.start(), end))
+                free = end
+                yield start, end
                 break
+        found = _IBAN.search(text, free)
+
+
+def _added(text: str) -> Iterator[Span]:
+    for start, end in _ibans(text):
+        yield Span("iban", start, end, _context_score("iban", text, start, end))
     if "-" in text:
         for found in _NATIONAL_ID.finditer(text):
             yield Span("national_id", *found.span(), _context_score("national_id", text, *found.span()))

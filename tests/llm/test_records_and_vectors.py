@@ -61,6 +61,13 @@ def test_personal_data_spans():
     assert personal_data.redact("to x@y.zz!", personal_data.find_spans("to x@y.zz!")) == "to <email>!"
 
 
+def test_account_numbers_next_to_other_capitals():
+    # Account numbers from public examples, and a made-up reference code.
+    first, second = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
+    for text, accounts in [(f"{first} {second}", [first, second]), (f"{second} {first} {second}", [second, first, second]), (f"REF AB12 {first}", [first])]:
+        assert [text[s.start : s.end] for s in personal_data.find_spans(text) if s.kind == "iban"] == accounts
+
+
 def test_email_rule_equals_its_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     random = np.random.default_rng(5)
