@@ -5,7 +5,8 @@ its type, everything else into lower-case words. Windows of five template words
 are joined by their hash. A document holds an item when it has enough of the
 item's windows and its placeholders are filled consistently: one value of the
 item must stand for one value of the document throughout, and the other way
-round.
+round. Each occurrence in the document is judged on its own, so the same item
+with other values further on does no harm.
 
 All of it is SQL functions and joins. Only the document's own words are looked
 at until a window matches.
@@ -78,11 +79,11 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     cannot be told from other words.
     """
     items = benchmark.select(F.col("item_id").alias("item"), F.col("text").cast("string").alias("question")).where("item is not null and question is not null").distinct()
-    forms = items.select("item", F.lit(0).alias("form"), _words(F.col("question"), True).alias("words")).unionByName(
-        items.select("item", F.lit(1).alias("form"), _words(F.col("question"), False).alias("words"))
+    forms = items.select("item", F.xxhash64("question", F.lit(0)).alias("version"), _words(F.col("question"), True).alias("words")).unionByName(
+        items.select("item", F.xxhash64("question", F.lit(1)).alias("version"), _words(F.col("question"), False).alias("words"))
     )
     windows = forms.withColumn("template", _template("words")).withColumn("windows", _windows("template"))
-    return windows.select("item", "form", "words", "template", F.size(F.array_distinct("windows")).alias("total"), F.posexplode("windows").alias("place", "window"))
+    return windows.select("item", "version", "words", "template", F.size(F.array_distinct("windows")).alias("total"), F.posexplode("windows").alias("place", "window"))
 
 
 def _slots(words: str, template: str, place: str) -> str:
@@ -95,42 +96,65 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     """(doc_id, item_id, covered, consistent) for every benchmark item that a document holds.
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text.
-    ``covered`` is the share of the item's windows that the document has, 0.8 at
-    least. ``consistent`` is the share of filled placeholders that keep to the
-    item's most frequent counterpart, both ways, 0.8 at least; 1 where nothing
-    was replaced. Null texts, texts without words and null ids match nothing.
+    Both figures are those of the item's best occurrence in the document.
+    ``covered`` is the share of the item's windows that it has, 0.8 at least.
+    ``consistent`` is the share of filled placeholders that keep to the item's
+    most frequent counterpart, both ways, 0.8 at least; 1 where nothing was
+    replaced. Null texts, texts without words and null ids match nothing.
     Repeated rows of either table count once.
     """
     documents = documents.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id is not null and text is not null")
     items = materialize(_item_windows(benchmark))
-    wanted = items.select("window", "item", "form", "total").distinct()
+    wanted = items.select("window", "item", "version", "total").distinct()
     if items.count() <= MOST_SENT_WINDOWS:
         wanted = F.broadcast(wanted)
 
     read = documents.withColumn("words", _words(F.col("text"), True)).withColumn("template", _template("words"))
     seen = read.select("doc_id", F.explode(F.array_distinct(_windows("template"))).alias("window"))
-    hits = seen.join(wanted, "window").groupBy("doc_id", "item", "form", "total").agg(F.countDistinct("window").alias("found"))
-    likely = hits.where(F.col("found") >= LEAST_COVERED * F.col("total")).groupBy("doc_id", "item").agg(F.max(F.col("found") / F.col("total")).alias("covered"))
+    hits = seen.join(wanted, "window").groupBy("doc_id", "item", "version", "total").agg(F.countDistinct("window").alias("found"))
+    likely = hits.where(F.col("found") >= LEAST_COVERED * F.col("total")).select("doc_id", "item").distinct()
 
     return _consistent(documents, items, materialize(likely))
 
 
+def _occurrences(read: DataFrame, items: DataFrame, likely: DataFrame) -> DataFrame:
+    """Every matched window of the likely pairs, once for each occurrence that it may belong to.
+
+    The windows of a copy all lie equally far from their places in the item. So
+    an occurrence is what has one such offset. Words put in or left out shift
+    the rest of a copy, so offsets up to a quarter of the item apart are also
+    taken together, in two rows of bands that overlap by half. Last, the whole
+    document counts as one, for items that are spread over it.
+    """
+    places = read.select("doc_id", F.xxhash64("text").alias("copy"), "words", "template", F.posexplode(_windows("template")).alias("place", "window"))
+    here = places.select("doc_id", "copy", "window", F.col("place").alias("at"), F.expr(_slots("words", "template", "place")).alias("here"))
+    there = items.select("item", "version", "total", "window", "place", F.greatest(F.lit(2), F.size("template") / 2).cast("int").alias("width"), F.expr(_slots("words", "template", "place")).alias("there"))
+    met = likely.join(here, "doc_id").join(there, ["item", "window"])
+    groups = F.expr(
+        """array(struct(copy, 'offset' as kind, at - place as number),
+            struct(copy, 'band' as kind, cast(floor((at - place) / width) as int) as number),
+            struct(copy, 'next band' as kind, cast(floor((at - place) / width + 0.5) as int) as number),
+            struct(0L as copy, 'document' as kind, 0 as number))"""
+    )
+    return met.select("doc_id", "item", "version", "total", F.explode(groups).alias("occurrence"), "window", "here", "there").distinct()
+
+
 def _consistent(documents: DataFrame, items: DataFrame, likely: DataFrame) -> DataFrame:
-    """Keep the (doc_id, item) pairs whose placeholders are filled by one value each."""
+    """Keep the (doc_id, item) pairs with an occurrence that is covered and has its placeholders filled by one value each."""
     read = documents.join(likely.select("doc_id").distinct(), "doc_id").distinct()
     read = read.withColumn("words", _words(F.col("text"), True)).withColumn("template", _template("words"))
-    places = read.select("doc_id", "words", "template", F.posexplode(_windows("template")).alias("place", "window"))
-    places = places.select("doc_id", "window", F.expr(_slots("words", "template", "place")).alias("here")).distinct()
-    asked = items.select("item", "window", F.expr(_slots("words", "template", "place")).alias("there")).distinct()
-    met = likely.join(places, "doc_id").join(asked, ["item", "window"])
-    pairs = met.select("doc_id", "item", F.explode(F.arrays_zip("here", "there")).alias("slot"))
-    counted = pairs.groupBy("doc_id", "item", F.col("slot.there.value").alias("asked"), F.col("slot.here.value").alias("filled")).count()
-    forward = counted.groupBy("doc_id", "item", "asked").agg(F.max("count").alias("best"), F.sum("count").alias("all"))
-    backward = counted.groupBy("doc_id", "item", "filled").agg(F.max("count").alias("best"), F.sum("count").alias("all"))
-    kept = forward.select("doc_id", "item", "best", "all").unionByName(backward.select("doc_id", "item", "best", "all"))
-    shares = kept.groupBy("doc_id", "item").agg((F.sum("best") / F.sum("all")).alias("consistent"))
-    found = likely.join(shares, ["doc_id", "item"], "left").fillna(1.0, ["consistent"])
-    return found.where(F.col("consistent") >= LEAST_CONSISTENT).select("doc_id", F.col("item").alias("item_id"), "covered", "consistent")
+    met = materialize(_occurrences(read, items, likely))
+    one = ["doc_id", "item", "version", "occurrence"]
+    covered = met.groupBy(*one, "total").agg((F.countDistinct("window") / F.col("total")).alias("covered")).where(F.col("covered") >= LEAST_COVERED)
+    pairs = met.select(*one, F.explode(F.arrays_zip("here", "there")).alias("slot"))
+    counted = pairs.groupBy(*one, F.col("slot.there.value").alias("asked"), F.col("slot.here.value").alias("filled")).count()
+    forward = counted.groupBy(*one, "asked").agg(F.max("count").alias("best"), F.sum("count").alias("all"))
+    backward = counted.groupBy(*one, "filled").agg(F.max("count").alias("best"), F.sum("count").alias("all"))
+    kept = forward.drop("asked").unionByName(backward.drop("filled"))
+    shares = kept.groupBy(*one).agg((F.sum("best") / F.sum("all")).alias("consistent"))
+    found = covered.join(shares, one, "left").fillna(1.0, ["consistent"]).where(F.col("consistent") >= LEAST_CONSISTENT)
+    best = found.groupBy("doc_id", F.col("item").alias("item_id")).agg(F.max(F.struct("covered", "consistent")).alias("best"))
+    return best.select("doc_id", "item_id", "best.covered", "best.consistent")
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -144,6 +144,17 @@ def test_reworded_benchmark_items_are_found(spark, make_documents):
     assert contaminated_documents(make_documents([]), benchmark).collect() == []
 
 
+def test_each_occurrence_of_an_item_is_judged_on_its_own(spark, make_documents):
+    series = "Which number comes next in the series 2, 4, 8, 16, 32, 64, 128, 256 and why does it follow from the others?"
+    bought = "A farmer has 12 sheep and buys 30 more, then sells 5 of the 12 sheep and 7 of the 30 for 90 dollars in all."
+    benchmark = spark.createDataFrame([(1, series), (2, bought)], "item_id long, text string")
+    variants = [bought.replace("12", a).replace("30", b).replace("5", c).replace("7", d) for a, b, c, d in [("30", "5", "12", "90"), ("7", "12", "90", "30")]]
+    edited = bought.replace("then sells", "then quite soon sells")
+    texts = [series, " ".join([bought, *variants]), " ".join([variants[0], edited, variants[1]]), prose(1, 40)]
+    found = contaminated_documents(make_documents([(k, text, None, None) for k, text in enumerate(texts)]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 2), (2, 2)]
+
+
 def test_neighbours_equal_all_pairs_compared(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(3000, 8)) * random.uniform(0.5, 3, size=(3000, 1))
