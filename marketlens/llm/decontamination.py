@@ -62,6 +62,13 @@ def _template(words: str) -> Column:
     )
 
 
+def _first_names(words: str, template: str) -> Column:
+    """The template with every capitalised word as a name, also where it starts a sentence."""
+    return F.expr(
+        f"""transform({words}, (word, k) -> if(word != get({template}, k) and word rlike r'^\\p{{Lu}}\\p{{Ll}}', '{_NAME}', get({template}, k)))"""
+    )
+
+
 def _windows(template: str) -> Column:
     """Hash of every run of five template words; a shorter text is one window."""
     following = ", ".join(f"get({template}, k + {n})" for n in range(1, WINDOW_WORDS))
@@ -73,23 +80,28 @@ def _windows(template: str) -> Column:
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
-    """Each item's windows with names replaced, and again with names kept as words.
+    """Each item's windows with names replaced, with names kept as words, and with first words as names too.
 
     The second form meets documents in lower case or capitals, where names
-    cannot be told from other words.
+    cannot be told from other words. The third (``first_names``) meets
+    documents that are read alike, and finds people renamed at the start of a
+    sentence.
     """
     items = benchmark.select(F.col("item_id").alias("item"), F.col("text").cast("string").alias("question")).where("item is not null and question is not null").distinct()
-    forms = items.select("item", F.xxhash64("question", F.lit(0)).alias("version"), _words(F.col("question"), True).alias("words")).unionByName(
-        items.select("item", F.xxhash64("question", F.lit(1)).alias("version"), _words(F.col("question"), False).alias("words"))
+    forms = items.select("item", "question", F.xxhash64("question", F.lit(0)).alias("version"), _words(F.col("question"), True).alias("words")).unionByName(
+        items.select("item", "question", F.xxhash64("question", F.lit(1)).alias("version"), _words(F.col("question"), False).alias("words"))
     )
-    windows = forms.withColumn("template", _template("words")).withColumn("windows", _windows("template"))
-    return windows.select("item", "version", "words", "template", F.size(F.array_distinct("windows")).alias("total"), F.posexplode("windows").alias("place", "window"))
+    plain = forms.withColumn("template", _template("words")).withColumn("first_names", F.lit(False))
+    named = plain.where(F.col("version") == F.xxhash64("question", F.lit(0)))
+    named = named.withColumn("version", F.xxhash64("question", F.lit(2))).withColumn("template", _first_names("words", "template")).withColumn("first_names", F.lit(True))
+    windows = plain.unionByName(named).withColumn("windows", _windows("template"))
+    return windows.select("item", "version", "first_names", "words", "template", F.size(F.array_distinct("windows")).alias("total"), F.posexplode("windows").alias("place", "window"))
 
 
 def _slots(words: str, template: str, place: str) -> str:
     """The words that the placeholders of one window stand for, in order, as (offset, value)."""
     return f"""filter(transform(slice({template}, {place} + 1, {WINDOW_WORDS}), (kind, k) ->
-        if(startswith(kind, '<'), struct(k as k, lower(get({words}, {place} + k)) as value), null)), x -> x is not null)"""
+        if(startswith(kind, '<'), struct(k as k, lower(replace(get({words}, {place} + k), '{_MARK}', '')) as value), null)), x -> x is not null)"""
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -110,7 +122,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
         wanted = F.broadcast(wanted)
 
     read = documents.withColumn("words", _words(F.col("text"), True)).withColumn("template", _template("words"))
-    seen = read.select("doc_id", F.explode(F.array_distinct(_windows("template"))).alias("window"))
+    read = read.withColumn("named", _first_names("words", "template"))
+    seen = read.select("doc_id", F.explode(F.array_union(_windows("template"), _windows("named"))).alias("window"))
     hits = seen.join(wanted, "window").groupBy("doc_id", "item", "version", "total").agg(F.countDistinct("window").alias("found"))
     likely = hits.where(F.col("found") >= LEAST_COVERED * F.col("total")).select("doc_id", "item").distinct()
 
@@ -126,10 +139,10 @@ def _occurrences(read: DataFrame, items: DataFrame, likely: DataFrame) -> DataFr
     taken together, in two rows of bands that overlap by half. Last, the whole
     document counts as one, for items that are spread over it.
     """
-    places = read.select("doc_id", F.xxhash64("text").alias("copy"), "words", "template", F.posexplode(_windows("template")).alias("place", "window"))
-    here = places.select("doc_id", "copy", "window", F.col("place").alias("at"), F.expr(_slots("words", "template", "place")).alias("here"))
-    there = items.select("item", "version", "total", "window", "place", F.greatest(F.lit(2), F.size("template") / 2).cast("int").alias("width"), F.expr(_slots("words", "template", "place")).alias("there"))
-    met = likely.join(here, "doc_id").join(there, ["item", "window"])
+    places = read.select("doc_id", F.xxhash64("text").alias("copy"), "first_names", "words", "template", F.posexplode(_windows("template")).alias("place", "window"))
+    here = places.select("doc_id", "copy", "first_names", "window", F.col("place").alias("at"), F.expr(_slots("words", "template", "place")).alias("here"))
+    there = items.select("item", "version", "first_names", "total", "window", "place", F.greatest(F.lit(2), F.size("template") / 2).cast("int").alias("width"), F.expr(_slots("words", "template", "place")).alias("there"))
+    met = likely.join(here, "doc_id").join(there, ["item", "first_names", "window"])
     groups = F.expr(
         """array(struct(copy, 'offset' as kind, at - place as number),
             struct(copy, 'band' as kind, cast(floor((at - place) / width) as int) as number),
@@ -143,6 +156,7 @@ def _consistent(documents: DataFrame, items: DataFrame, likely: DataFrame) -> Da
     """Keep the (doc_id, item) pairs with an occurrence that is covered and has its placeholders filled by one value each."""
     read = documents.join(likely.select("doc_id").distinct(), "doc_id").distinct()
     read = read.withColumn("words", _words(F.col("text"), True)).withColumn("template", _template("words"))
+    read = read.withColumn("first_names", F.lit(False)).unionByName(read.withColumn("template", _first_names("words", "template")).withColumn("first_names", F.lit(True)))
     met = materialize(_occurrences(read, items, likely))
     one = ["doc_id", "item", "version", "occurrence"]
     covered = met.groupBy(*one, "total").agg((F.countDistinct("window") / F.col("total")).alias("covered")).where(F.col("covered") >= LEAST_COVERED)

@@ -155,6 +155,16 @@ def test_each_occurrence_of_an_item_is_judged_on_its_own(spark, make_documents):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 2), (2, 2)]
 
 
+def test_people_renamed_at_the_start_of_sentences(spark, make_documents):
+    question = "Tom has 5 apples in his bag. Tom gives 3 of them to Mia. Tom then buys 8 more apples. How many apples does Tom have?"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    renamed = question.replace("Tom", "Anna").replace("5", "9")
+    muddled = "Tom has 5 apples in his bag. Mia gives 5 of them to Tom. Eve then buys 5 more apples. How many apples does Ben have?"
+    texts = [question, f"{prose(1, 40)}. {renamed} {prose(2, 40)}", question.lower(), muddled]
+    found = contaminated_documents(make_documents([(k, text, None, None) for k, text in enumerate(texts)]), benchmark)
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2]
+
+
 def test_neighbours_equal_all_pairs_compared(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(3000, 8)) * random.uniform(0.5, 3, size=(3000, 1))
