@@ -91,10 +91,11 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     forms = items.select("item", "question", F.xxhash64("question", F.lit(0)).alias("version"), _words(F.col("question"), True).alias("words")).unionByName(
         items.select("item", "question", F.xxhash64("question", F.lit(1)).alias("version"), _words(F.col("question"), False).alias("words"))
     )
-    plain = forms.withColumn("template", _template("words")).withColumn("first_names", F.lit(False))
+    # Each step is kept, as Spark would otherwise work the earlier ones out again for every word.
+    plain = materialize(materialize(forms).withColumn("template", _template("words"))).withColumn("first_names", F.lit(False))
     named = plain.where(F.col("version") == F.xxhash64("question", F.lit(0)))
     named = named.withColumn("version", F.xxhash64("question", F.lit(2))).withColumn("template", _first_names("words", "template")).withColumn("first_names", F.lit(True))
-    windows = plain.unionByName(named).withColumn("windows", _windows("template"))
+    windows = materialize(materialize(plain.unionByName(named)).withColumn("windows", _windows("template")))
     return windows.select("item", "version", "first_names", "words", "template", F.size(F.array_distinct("windows")).alias("total"), F.posexplode("windows").alias("place", "window"))
 
 
