@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.byte_pairs import codec_digest
 from marketlens.llm.decontamination import contaminated_documents
 from marketlens.llm.language import fit_languages, predict_languages
 from marketlens.llm.mixing import mix_sources, taken_words
@@ -28,6 +29,7 @@ NEIGHBOURS = 20
 NEIGHBOUR_RELAX = 1.0
 
 VOCABULARY = "byte_bpe_50k.json"
+RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,6 +84,16 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_record_digest(_table(spark, folder, "documents"), vocabulary_path())
 
 
+def ranks_path() -> str:
+    """The file of byte-pair ranks in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+
+
+def byte_pair_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by byte pairs and decode it again: token count and checksums of ids and bytes."""
+    return codec_digest(_table(spark, folder, "documents"), ranks_path())
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, NEIGHBOURS, NEIGHBOUR_RELAX)
