@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import base64
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import duckdb
@@ -40,51 +40,71 @@ STEP_CHARACTERS = 1 << 21
 STEP_BYTES = 1 << 20
 STEP_IDS = 1 << 20
 
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 
 #: No match of the pattern goes on into white space after another character.
 _SEAM = regex.compile(r"\S(?=\s)")
 
-# Every way to make a token of two others. Equal pairs of a word can be merged in one step if that
-# makes no pair of a lower rank: no longer token of lower rank holds the merged token next to a
+# What two neighbouring tokens can become. ``merged`` is the token that both make together.
+# ``right_lost`` is the lowest rank at which the right one can go to its left neighbour, this one or
+# a longer one that ends with it, and ``left_lost`` the same for the left one. A pair is ``early`` if
+# merging it ahead of its turn is safe: no longer token of lower rank holds the merged token next to a
 # neighbour, unless that neighbour would have been merged with its half before.
-_MERGES = """
-create table merges as
-with splits as (
-    select l.id as left_id, r.id as right_id, v.id as merged
-    from (select id, bytes, unnest(range(1, octet_length(bytes))) as cut from vocabulary) v
-    join vocabulary l on l.bytes = v.bytes[1:cut]
-    join vocabulary r on r.bytes = v.bytes[cut + 1:]),
-overtaken as (
+_NEIGHBOURS = """
+create table neighbours as
+with cuts as (
+    select id as whole, bytes[1:cut] as head, bytes[cut + 1:] as tail
+    from (select id, bytes, unnest(range(1, octet_length(bytes))) as cut from vocabulary)),
+heads as (select whole, v.id as part from cuts join vocabulary v on v.bytes = head),
+tails as (select whole, v.id as part from cuts join vocabulary v on v.bytes = tail),
+pairs as (
+    select l.id as left_id, r.id as right_id, whole as merged
+    from cuts join vocabulary l on l.bytes = head join vocabulary r on r.bytes = tail),
+late as (
     select s.left_id, s.right_id
-    from splits s join splits t on t.right_id = s.merged and t.merged < s.merged
-    left join splits u on u.left_id = t.left_id and u.right_id = s.left_id and u.merged < s.merged
+    from pairs s join pairs t on t.right_id = s.merged and t.merged < s.merged
+    left join pairs u on u.left_id = t.left_id and u.right_id = s.left_id and u.merged < s.merged
     where u.merged is null
   union
     select s.left_id, s.right_id
-    from splits s join splits t on t.left_id = s.merged and t.merged < s.merged
-    left join splits u on u.left_id = s.right_id and u.right_id = t.right_id and u.merged < s.merged
-    where u.merged is null)
-select s.*, o.left_id is null as together from splits s left join overtaken o using (left_id, right_id)
+    from pairs s join pairs t on t.left_id = s.merged and t.merged < s.merged
+    left join pairs u on u.left_id = s.right_id and u.right_id = t.right_id and u.merged < s.merged
+    where u.merged is null),
+found as (
+    select left_id, right_id, merged, merged as right_lost, merged as left_lost from pairs
+  union all
+    select part, right_id, null, merged, null from pairs join tails on whole = left_id
+  union all
+    select left_id, part, null, null, merged from pairs join heads on whole = right_id)
+select left_id::bigint << 32 | right_id as pair, min(merged) as merged, min(right_lost) as right_lost, min(left_lost) as left_lost,
+    not bool_or(late.left_id is not null) as early
+from found left join late using (left_id, right_id) group by left_id, right_id
 """
 
-# ``pairs`` looks up each token with the next one. ``chosen`` finds the best rank of each word and
-# where it occurs. Of occurrences that overlap in a run, every second one stays free, from the left.
+# A step merges every pair that no other merge can reach any more: its rank is below all at which one
+# of its tokens could go to a neighbour. It also merges the best pair of the word, and every
+# second one in a run of equal tokens, from the left. ``best`` holds rank and position.
 _ENCODE = """
 with recursive tokens(word, pos, id, open) as (
     select word, pos, id, true from letters
   union all
-    select word, pos, case when taken then best else id end, best is not null from (
-        select *, lag(taken) over (partition by word order by pos) as absorbed from (
-            select *, hit and (place - max(case when hit then 0 else place end) over (partition by word order by pos)) % 2 = 1 as taken from (
-                select word, pos, id, min(merged) over (partition by word) as best,
-                    row_number() over (partition by word order by pos) as place,
-                    coalesce(merged = min(merged) over (partition by word)
-                        and (together or at_pos = min(at_pos) over (partition by word)), false) as hit
+    select word, pos, case when taken then merged else id end, best is not null from (
+        select *, pos > 0 and lag(taken) over (order by word, pos) as absorbed from (
+            select word, pos, id, merged, min(ranked) over whole as best, coalesce(
+                early and merged < coalesce(lag(right_lost) over w, merged + 1) and merged <= coalesce(lead(left_lost) over w, merged)
+                or merged = min(ranked) over whole >> 32 and (
+                    ranked = min(ranked) over whole
+                    or early and (equal_before or merged is distinct from lag(merged) over w)
+                        and (place - max(case when equal_before then 0 else place end) over w) % 2 = 0), false) as taken
+            from (
+                select p.*, merged, early, left_lost, right_lost, merged::bigint << 32 | pos as ranked
                 from (
-                    select p.*, merged, together, merged::bigint << 32 | pos as at_pos
-                    from (select *, lead(id) over (partition by word order by pos) as next_id from tokens where open) p
-                    left join merges m on m.left_id = p.id and m.right_id = p.next_id))))
+                    select word, pos, id, id::bigint << 32 | lead(id) over w as pair,
+                        coalesce(lag(id) over w = id, false) as equal_before, row_number() over w as place
+                    from tokens where open window w as (partition by word order by pos)) p
+                left join neighbours n on n.pair = p.pair)
+            window w as (partition by word order by pos),
+                whole as (partition by word order by pos rows between unbounded preceding and unbounded following)))
     where absorbed is not true
 )
 select word, list(id order by pos) as ids from tokens where not open group by word order by word
@@ -102,6 +122,19 @@ def _numbered(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, (np.arange(len(run)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
 
 
+def _steps(numbered: Iterable[tuple], size: Callable[..., int], most: int) -> Iterator[list[tuple]]:
+    """Runs of (number, value) pairs whose values have a size of ``most`` together, or of one larger value."""
+    step, total = [], 0
+    for pair in numbered:
+        if step and total + size(pair[1]) > most:
+            yield step
+            step, total = [], 0
+        step.append(pair)
+        total += size(pair[1])
+    if step:
+        yield step
+
+
 class BytePairCodec:
     """Encodes and decodes by a file of ranks: a base64 token and its rank on each line.
 
@@ -120,7 +153,7 @@ class BytePairCodec:
         self._db.register("ranks", table)
         self._db.execute("create table vocabulary as select * from ranks")
         self._db.unregister("ranks")
-        self._db.execute(_MERGES)
+        self._db.execute(_NEIGHBOURS)
 
     def _query(self, name: str, rows: dict, query: str) -> pa.Table:
         self._db.register(name, pa.table(rows))
@@ -131,14 +164,8 @@ class BytePairCodec:
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         """The packed ids of each word."""
-        spelled = [word.encode() for word in words]
-        ends = np.cumsum([len(word) for word in spelled])
-        first = 0
-        while first < len(spelled):
-            done = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, done + STEP_BYTES, side="right")))
-            yield from self._merge(spelled[first:last])
-            first = last
+        for step in _steps(enumerate(word.encode() for word in words), len, STEP_BYTES):
+            yield from self._merge([word for _, word in step])
 
     def _merge(self, words: list[bytes]) -> list[bytes]:
         out = [self._token.get(word) for word in words]
@@ -165,35 +192,24 @@ class BytePairCodec:
             start = seam.end()
         yield text[start:]
 
-    def encode(self, text: str) -> bytes:
-        """The packed token ids of a text."""
-        out = []
-        for part in self._parts(text):
-            words = self._split.findall(part)
-            out.append(b"".join(map(self._known.values(set(words)).__getitem__, words)))
-        return b"".join(out)
-
     def encode_all(self, texts: list[str]) -> list[bytes]:
-        """The packed token ids of each text; short texts learn their new words together."""
-        if sum(map(len, texts)) > STEP_CHARACTERS:
-            return [self.encode(text) for text in texts]
-        split = [self._split.findall(text) for text in texts]
-        known = self._known.values(set(chain.from_iterable(split)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        """The packed token ids of each text."""
+        out = [[] for _ in texts]
+        parts = ((k, part) for k, text in enumerate(texts) for part in self._parts(text))
+        for step in _steps(parts, len, STEP_CHARACTERS):
+            split = [(k, self._split.findall(part)) for k, part in step]
+            known = self._known.values(set(chain.from_iterable(words for _, words in split)))
+            for k, words in split:
+                out[k].append(b"".join(map(known.__getitem__, words)))
+        return [b"".join(ids) for ids in out]
 
     def decode_all(self, packed: list[bytes]) -> list[bytes]:
         """The bytes that each row of packed token ids stands for; a ``ValueError`` for an unknown id."""
         out = [[] for _ in packed]
-        parts = [(k, ids[at : at + 4 * STEP_IDS]) for k, ids in enumerate(packed) for at in range(0, len(ids), 4 * STEP_IDS)]
-        first = 0
-        while first < len(parts):
-            last, size = first, 0
-            while last < len(parts) and (last == first or size + len(parts[last][1]) <= 4 * STEP_IDS):
-                size += len(parts[last][1])
-                last += 1
-            for k, text in zip([k for k, _ in parts[first:last]], self._spell([ids for _, ids in parts[first:last]]), strict=True):
+        parts = ((k, ids[at : at + 4 * STEP_IDS]) for k, ids in enumerate(packed) for at in range(0, len(ids), 4 * STEP_IDS))
+        for step in _steps(parts, len, 4 * STEP_IDS):
+            for (k, _), text in zip(step, self._spell([ids for _, ids in step]), strict=True):
                 out[k].append(text)
-            first = last
         return [b"".join(texts) for texts in out]
 
     def _spell(self, packed: list[bytes]) -> list[bytes]:
@@ -212,16 +228,10 @@ def _codec(ranks: str, pattern: str) -> BytePairCodec:
     return BytePairCodec(ranks, pattern)
 
 
-def _steps(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
-
-
 def _run(ranks: str, pattern: str, encode: bool, decode: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks, pattern)
-        for batch in _steps(batches):
+        for batch in batches:
             key, values = batch.columns[0], batch.columns[1].to_pylist()
             ids = codec.encode_all([text or "" for text in values]) if encode else [packed or b"" for packed in values]
             columns = {"doc_id": key, "ids": pa.array(ids, pa.binary())}

@@ -86,12 +86,12 @@ def test_encoding_and_decoding_apart(make_documents):
 
 def test_long_texts_are_encoded_in_parts(codec, monkeypatch):
     text = prose(5, 4000) + "\n\n  " + "x" * 3000 + "  end "
-    whole = codec.encode(text)
+    whole = codec.encode_all([text])[0]
     monkeypatch.setattr(byte_pairs, "STEP_CHARACTERS", 100)
     monkeypatch.setattr(byte_pairs, "STEP_BYTES", 50)
     monkeypatch.setattr(byte_pairs, "STEP_IDS", 7)
     parts = byte_pairs.BytePairCodec(jobs.ranks_path())
-    assert parts.encode(text) == parts.encode_all([text])[0] == whole
+    assert parts.encode_all([text, text]) == [whole, whole]
     assert parts.decode_all([whole, b"", whole[:8]])[0] == text.encode()
 
 
