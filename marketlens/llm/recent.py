@@ -24,9 +24,9 @@ class RecentValues:
         """A mapping that holds the value of every one of ``keys``; use it before the next call."""
         if len(self._new) > self._most:
             self._old, self._new = self._new, {}
-        missing = keys - self._new.keys()
-        for key in missing & self._old.keys():
-            self._new[key] = self._old[key]
-        unknown = list(missing - self._old.keys())
+        # ``difference`` with a dict looks up each key; ``-`` with its keys would walk through all of them.
+        missing = keys.difference(self._new)
+        unknown = list(missing.difference(self._old))
+        self._new.update((key, self._old[key]) for key in missing.difference(unknown))
         self._new.update(zip(unknown, self._learn(unknown), strict=True))
         return self._new

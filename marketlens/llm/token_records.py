@@ -25,7 +25,6 @@ import re
 import struct
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,13 +35,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marketlens.llm.recent import RecentValues
 from marketlens.llm.storage import map_batches, materialize, new_folder
 
 END_ID = 2
 
-#: Pieces of text whose ids a Python worker remembers during a task, and between tasks.
-CACHED_PIECES = 500_000
-KEPT_PIECES = 150_000
+#: Pieces of text whose ids a Python worker remembers, from one task to the next; twice as many at most.
+REMEMBERED_PIECES = 600_000
 
 _HEAD = struct.Struct("<QI")
 _FOOT = struct.Struct("<I")
@@ -101,7 +100,8 @@ class WordwiseTokenizer:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._kind = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self._known: dict[str, bytes] = {}
+        self._break = self._ids("\n")[0]
+        self._known = RecentValues(self._encode_pieces, REMEMBERED_PIECES)
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
@@ -113,24 +113,28 @@ class WordwiseTokenizer:
             text = text.replace(".", _CUT + ".").replace(",", _CUT + ",")
         return text.split(_CUT)
 
-    def trim(self) -> None:
-        """Forget all but the first pieces; frequent ones are met early."""
-        self._known = dict(itertools.islice(self._known.items(), KEPT_PIECES))
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """The packed ids of each piece. Many are encoded as the lines of one text, and its ids cut at the line breaks."""
+        for at in range(0, len(pieces), 1000):
+            group = pieces[at : at + 1000]
+            lines = self._ids("".join([piece + "\n" for piece in group]))
+            breaks = np.flatnonzero(lines == self._break)
+            # White space at a line's edge joins the break, and a piece can hold breaks: then each one goes by itself.
+            if len(breaks) == len(group) and not any("\n" in piece for piece in group):
+                packed, width = lines.tobytes(), lines.itemsize
+                ends = (breaks * width).tolist()
+                yield from (packed[start:end] for start, end in zip([0, *(end + width for end in ends[:-1])], ends, strict=True))
+            else:
+                yield from (self._ids(piece).tobytes() for piece in group)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self._kind)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
         pieces = [self._pieces(text) if text else [] for text in texts]
-        new = {piece for row in pieces for piece in row if piece not in self._known}
-        if len(self._known) + len(new) > CACHED_PIECES:
-            self.trim()
-            new = {piece for row in pieces for piece in row if piece not in self._known}
-        known = self._known
-        rest = list(new)
-        for at in range(0, len(rest), 1000):
-            some = rest[at : at + 1000]
-            for piece, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                known[piece] = array(self._kind, found.ids).tobytes()
-        return [np.frombuffer(b"".join([known[piece] for piece in row]), self._kind).astype(np.uint32) for row in pieces]
+        known = self._known.values(set(itertools.chain.from_iterable(pieces)))
+        return [np.frombuffer(b"".join(map(known.__getitem__, row)), self._kind).astype(np.uint32) for row in pieces]
 
 
 @functools.cache
@@ -174,7 +178,6 @@ def _write(folder: str, vocabulary: str, end_id: int):
         finally:
             if out is not None:
                 out.close()
-            tokenizer.trim()
             pa.default_memory_pool().release_unused()
 
     return run
