@@ -9,6 +9,9 @@ from marketlens.functions.columns import (
     money_to_double,
     nan_to_null,
     scaled_by,
+    status_in,
+    utc_date,
+    utc_month,
 )
 
 __all__ = [
@@ -20,4 +23,7 @@ __all__ = [
     "money_to_double",
     "nan_to_null",
     "scaled_by",
+    "status_in",
+    "utc_date",
+    "utc_month",
 ]

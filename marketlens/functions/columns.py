@@ -79,3 +79,13 @@ def scaled_by(value: str | Column, maximum: Column) -> Column:
 def format_pct(c: str | Column) -> Column:
     """A rate as text with two decimals and a percent sign, e.g. ``70.00%``."""
     return F.format_string("%.2f%%", _col(c))
+
+
+def utc_date(c: str | Column) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
+def utc_month(c: str | Column) -> Column:
+    """The first day of a timestamp's calendar month in UTC."""
+    return F.trunc(utc_date(c), "month").cast("date")

@@ -13,7 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.model import DELIVERED_STATUSES, FAILED_STATUSES, RAW_TABLES
 from marketlens.operators import preview
-from marketlens.plans import failures, quality, reports, risk, runs, sales, segments, service, steps
+from marketlens.plans import (
+    failures,
+    items,
+    persons,
+    quality,
+    reports,
+    risk,
+    runs,
+    sales,
+    segments,
+    service,
+    steps,
+    trends,
+    visits,
+    words,
+)
 from marketlens.session import scratch_path
 from marketlens.sources.tables import TableFolder
 
@@ -338,6 +353,60 @@ def seller_sales_by_state(spark, folder) -> DataFrame:
     return service.seller_sales_by_state(t.orders, t.items, t.sellers)
 
 
+# ---------------------------------------------------------------- trends, items, persons and visits
+
+
+def monthly_kpi_trend(spark, folder) -> DataFrame:
+    """Orders, delivered sales and their change, failures, late deliveries and review scores by month."""
+    t = TableFolder(spark, folder)
+    return trends.monthly_kpi_trend(t.orders, t.payments, t.reviews)
+
+
+def customer_cohort_retention(spark, folder) -> DataFrame:
+    """Share of the persons who first bought in a month that buy again in each later month."""
+    t = TableFolder(spark, folder)
+    return trends.customer_cohort_retention(t.orders, t.customers)
+
+
+def sales_subtotals(spark, folder) -> DataFrame:
+    """Delivered item value by state, category and month with every subtotal, for a drill-down dashboard."""
+    t = TableFolder(spark, folder)
+    return trends.sales_subtotals(t.orders, t.items, t.customers, t.products, t.translation)
+
+
+def item_price_changes(spark, folder) -> DataFrame:
+    """Each sold item's price compared with the same product's previous sale."""
+    t = TableFolder(spark, folder)
+    return items.item_price_changes(t.orders, t.items)
+
+
+def state_shipping_lanes(spark, folder) -> DataFrame:
+    """Delivered items between seller and customer states: how many, how far, how long, at what freight."""
+    t = TableFolder(spark, folder)
+    return items.state_shipping_lanes(t.orders, t.items, t.sellers, t.customers, t.geolocation)
+
+
+def products_bought_together(spark, folder) -> DataFrame:
+    """Pairs of products that share orders, and their lift over chance."""
+    t = TableFolder(spark, folder)
+    return items.products_bought_together(t.orders, t.items)
+
+
+def customer_rfm_scores(spark, folder) -> DataFrame:
+    """Every buyer scored by how recently, how often and for how much they bought."""
+    return persons.customer_rfm_scores(*_sales_inputs(spark, folder))
+
+
+def review_complaint_words(spark, folder) -> DataFrame:
+    """The words of reviews, and how much more often than usual they come with a bad score."""
+    return words.review_complaint_words(TableFolder(spark, folder).reviews)
+
+
+def user_visits(spark, folder) -> DataFrame:
+    """The events of each user grouped into visits, with the purchases in each."""
+    return visits.user_visits(TableFolder(spark, folder).table("events"))
+
+
 # ---------------------------------------------------------------- pipeline steps
 
 

@@ -1,14 +1,11 @@
-"""Service quality and seller sales: late deliveries, review scores, where sellers sell from.
-
-Calendar days follow the session time zone, which ``build_session`` sets to UTC.
-"""
+"""Service quality and seller sales: late deliveries, review scores, where sellers sell from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import flag, money, money_to_double
+from marketlens.functions import flag, money, money_to_double, utc_date
 from marketlens.model import DELIVERED_STATUS
 from marketlens.plans.failures import category_failure_counts
 from marketlens.plans.sales import delivered_orders
@@ -17,10 +14,10 @@ from marketlens.plans.sales import delivered_orders
 def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer state: delivered orders, those after their estimated day, and the mean delay in days.
 
-    Early orders have a negative delay. Repeated customer rows are copies of one
+    Days are calendar days in UTC. Early orders have a negative delay. Repeated customer rows are copies of one
     account. Orders without a delivery date or a known state are left out.
     """
-    delay = F.datediff("order_delivered_customer_date", "order_estimated_delivery_date")
+    delay = F.datediff(utc_date("order_delivered_customer_date"), utc_date("order_estimated_delivery_date"))
     arrived = orders.where((F.col("order_status") == DELIVERED_STATUS) & F.col("order_delivered_customer_date").isNotNull())
     accounts = customers.where(F.col("customer_state").isNotNull()).select("customer_id", "customer_state").distinct()
     return (
