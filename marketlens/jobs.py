@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.model import DELIVERED_STATUSES, FAILED_STATUSES, RAW_TABLES
 from marketlens.operators import preview
 from marketlens.plans import (
+    cleaning,
     failures,
     items,
     persons,
@@ -316,6 +317,14 @@ def kpi_report_export(spark, folder, output_root: str | None = None) -> DataFram
     return runs.kpi_report_export(spark, folder, output_root)
 
 
+def warehouse_clean_refresh(spark, folder, root: str | None = None) -> DataFrame:
+    """Write clean versions of the raw tables below ``root`` and count what was dropped, set aside and put right.
+
+    Without ``root`` they go to a fresh folder under the session's checkpoint folder.
+    """
+    return cleaning.clean_refresh(spark, _raw(spark, folder), root or scratch_path(spark, "clean"))
+
+
 def state_value_segments(spark, folder) -> DataFrame:
     """States grouped into value/customer-base segments from their scaled measures."""
     return segments.state_value_segments(*_sales_inputs(spark, folder))

@@ -2,8 +2,10 @@
 
 Exports are RFC 4180 files: fields holding a comma, quote or line break are
 quoted and quotes are doubled.  A field may span lines, so files are read with
-``multiLine`` (one task per file; pass ``multi_line=False`` for large files
-known to hold no line breaks inside fields, which lets Spark split them).
+``multiLine``, one task per file.  A large table is best exported as a folder of
+several headered part files: they are read in parallel, and line breaks inside
+fields stay intact.  A single large file known to hold none can be split by Spark
+with ``multi_line=False``.
 Records with too many or too few fields fail the read.
 
 Every field is read as text first, missing-value tokens are turned into NULL,

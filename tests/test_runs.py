@@ -165,8 +165,9 @@ def test_csv_direct_views_equal_table_results(spark, scratch_dir):
     t = frames(spark)
     want = [tuple(r) for r in reports.report_failing_categories_desc(
         t["orders"], t["items"], t["products"], t["translation"]).collect()]
-    got = [tuple(r) for r in runs.csv_direct_failing_categories(spark, scratch_dir).collect()]
-    assert got == want
+    got = [r for r in views if r.view == "report_failing_categories_desc"]
+    assert [(r.position, r.name, r.value, r.average_failure_rate, r.average_label) for r in got] == want
+    assert all(r.average_failure_rate is None and r.average_label is None for r in views if r not in got)
     assert failure_plans.category_failure_rate(t["orders"], t["items"], t["products"], t["translation"]).count() == 5
 
 
