@@ -16,6 +16,7 @@ from marketlens.operators import preview
 from marketlens.plans import (
     cleaning,
     failures,
+    forecast,
     items,
     persons,
     quality,
@@ -406,6 +407,11 @@ def customer_rfm_scores(spark, folder) -> DataFrame:
     return persons.customer_rfm_scores(*_sales_inputs(spark, folder))
 
 
+def sales_forecast_by_state(spark, folder) -> DataFrame:
+    """Each state's delivered sales of the last eight weeks, with forecasts for them and the next eight."""
+    return forecast.sales_forecast_by_state(*_sales_inputs(spark, folder))
+
+
 def review_complaint_words(spark, folder) -> DataFrame:
     """The words of reviews, and how much more often than usual they come with a bad score."""
     return words.review_complaint_words(TableFolder(spark, folder).reviews)
