@@ -3,7 +3,8 @@
 Each stage takes the documents that the stage before it kept, and is written as
 Parquet before the next one reads it, so a stage that fails is repeated alone.
 All stages but the last return the columns of ``documents`` (doc_id, text, lang,
-source, n_chars).
+source, n_chars), and further columns if there are any. Null and empty texts have
+no letters and go first; an empty table stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -19,18 +20,24 @@ from marketlens.llm.near_duplicates import without_near_duplicates
 from marketlens.llm.storage import new_folder
 from marketlens.llm.token_records import token_record_digest
 
-#: Share of a document that must be in its main language.
-LEAST_LANGUAGE_SHARE = 0.5
-
 #: Documents that share this percentage of their five-word runs count as copies of one text.
 COPY_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a main language; fill in missing language labels."""
-    found = predict_languages(docs, fit_languages(docs), *docs.columns)
-    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE))
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without letters; fill in missing language labels.
+
+    Texts in several languages stay. If no document has a label, there is nothing
+    to learn from and all of them stay as they are.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    # The result has columns of its own, which documents may have as well.
+    own = {c: f"own {c}" for c in docs.columns}
+    found = predict_languages(docs.select("text", *[F.col(f"`{c}`").alias(name) for c, name in own.items()]), model, *own.values())
+    known = found.where(F.col("lang_pred") != UNKNOWN).withColumn(own["lang"], F.coalesce(f"`{own['lang']}`", "lang_pred"))
+    return known.select(*[F.col(f"`{name}`").alias(c) for c, name in own.items()])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
