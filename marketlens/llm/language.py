@@ -218,9 +218,18 @@ def predict_languages(documents: DataFrame, model: LanguageModel, *carried: str)
 
     ``score`` is the predicted language's share of the document, 0 to 1. A text
     that is null or has no letters, or a model that learned nothing, gives
-    ``und`` with score 0. The smaller name wins a tie. Repeated rows all come
-    back.
+    ``und`` with score 0. Letters of a script that no learned language has speak
+    for none, so such a text gets the first language with an equal share. The
+    smaller name wins a tie. Repeated rows all come back, an empty table gives an
+    empty one, and a long text is one row of a batch like any other.
     """
-    read = documents.select(F.col("text").cast("string").alias("text to read"), *carried)
+    text = F.col("text").cast("string")
+    read = documents.select(text.alias("text to read"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("has letters"), *carried)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read.schema.fields[1:])
-    return read.transform(map_batches, _predict(model), f"{kept}, lang_pred string, score double")
+    found = read.transform(map_batches, _predict(model), f"{kept}, lang_pred string, score double")
+    if not model.languages:
+        return found.drop("has letters")
+    strange = F.col("lang_pred") == UNKNOWN
+    language = F.when(~F.col("has letters"), UNKNOWN).when(strange, model.languages[0]).otherwise(F.col("lang_pred"))
+    share = F.when(~F.col("has letters"), 0.0).when(strange, 1 / len(model.languages)).otherwise(F.col("score"))
+    return found.select(*[f"`{c}`" for c in carried], language.alias("lang_pred"), share.alias("score"))

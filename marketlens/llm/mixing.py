@@ -195,7 +195,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 texts.append(b"\n".join(data[edges[r["first_word"]] : edges[r["end_word"]]].rstrip() for r in taken))
             whole = pa.array(texts, pa.binary()).cast(pa.string())
             rest = [c.slice(part.first, part.last - part.first) for c in batch.columns[2:]]
-            yield pa.RecordBatch.from_arrays([*rest, whole], [*batch.schema.names[2:], "taken_text"])
+            yield pa.RecordBatch.from_arrays([*rest, whole], [*batch.schema.names[2:], "taken text"])
 
 
 def _joined_ranges() -> Column:
@@ -217,13 +217,14 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     """
     passes = mix.pieces().withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
     taken = passes.groupBy("row", "turn", "text_key").agg(F.collect_list(F.struct("first_word", "end_word")).alias("pieces"))
-    taken = taken.select("text_key", _joined_ranges().alias("ranges"))
+    # Names with spaces, so that columns of the documents can have any plain name.
+    taken = taken.select(F.col("text_key").alias("key of text"), _joined_ranges().alias("ranges of text"))
     rest = [c for c in documents.columns if c not in ("text", "n_chars")]
-    source = documents.withColumn("text_key", _text_key()).dropDuplicates(["text_key"])
-    read = source.join(taken, "text_key").select("text", "ranges", *rest)
+    source = documents.withColumn("key of text", _text_key()).dropDuplicates(["key of text"])
+    read = source.join(taken, "key of text").select("text", "ranges of text", *rest)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read.schema.fields[2:])
-    cut = read.transform(map_batches, _cut, f"{kept}, taken_text string")
-    out = cut.withColumnRenamed("taken_text", "text")
+    cut = read.transform(map_batches, _cut, f"{kept}, `taken text` string")
+    out = cut.withColumnRenamed("taken text", "text")
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.length("text").cast("long"))
     return out.select(*documents.columns)

@@ -38,8 +38,8 @@ BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre section select summary table "
     "tbody td tfoot th thead tr ul".split()
 )
-#: Elements whose inside is never text of the page.
-HIDDEN = frozenset("script style template noscript iframe object svg math textarea title audio video canvas".split())
+#: Elements whose inside is no markup, and never text of the page. Formulas and drawings are read like other text.
+HIDDEN = frozenset("script style noscript iframe textarea title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag ends these open elements, up to the nearest element that holds them.
 ENDS = {

@@ -43,12 +43,13 @@ def lookup_table(shards: Sequence[str], slots: int = TABLE_SLOTS) -> list[int]:
 def place_records(records: DataFrame, key: str, shards: Sequence[str], slots: int = TABLE_SLOTS) -> DataFrame:
     """``records`` with the columns ``slot`` and ``shard`` (the shard's name), replaced where they exist.
 
-    Equal keys share a shard. A null key is a key like any other. The table
+    Equal keys share a shard. A null key is a key like any other, and
+    an empty table stays empty. The table
     travels to the executors once, as a broadcast of one row.
     """
     spark = records.sparkSession
-    table = spark.createDataFrame([(lookup_table(shards, slots), list(shards))], "slot_shards array<int>, shard_names array<string>")
+    table = spark.createDataFrame([(lookup_table(shards, slots), list(shards))], "`shards of slots` array<int>, `names of shards` array<string>")
     slot = F.pmod(F.xxhash64(F.col(key)), F.lit(slots)).cast("int")
     placed = records.withColumn("slot", slot).join(F.broadcast(table))
-    placed = placed.withColumn("shard", F.expr("shard_names[slot_shards[slot]]"))
+    placed = placed.withColumn("shard", F.expr("`names of shards`[`shards of slots`[slot]]"))
     return placed.select(*[c for c in records.columns if c not in ("slot", "shard")], "slot", "shard")
