@@ -5,32 +5,20 @@ in one place, so the plans stay declarative and Catalyst sees plain joins,
 aggregates and sorts.
 """
 
-from marketlens.operators.aggregates import (
-    column_max,
-    column_mean,
-    distinct_values,
-    filter_above_mean,
-    group_mean_count,
-    group_sum,
-    over_all_rows,
-)
-from marketlens.operators.joins import left_join, left_join_in_parts
+from marketlens.operators.aggregates import distinct_values, over_all_rows
+from marketlens.operators.joins import left_join
 from marketlens.operators.ordering import preview, sort_by, top_k, top_k_per_group, with_position
-from marketlens.operators.reshape import map_labels, replace_values, unpivot
+from marketlens.operators.ranks import exact_median, order_statistics
+from marketlens.operators.reshape import map_labels, unpivot
 
 __all__ = [
-    "column_max",
-    "column_mean",
     "distinct_values",
-    "filter_above_mean",
-    "group_mean_count",
-    "group_sum",
+    "exact_median",
     "left_join",
-    "left_join_in_parts",
     "map_labels",
+    "order_statistics",
     "over_all_rows",
     "preview",
-    "replace_values",
     "sort_by",
     "top_k",
     "top_k_per_group",

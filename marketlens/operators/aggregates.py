@@ -1,77 +1,11 @@
-"""Grouped and global aggregates with the null rules the KPIs need."""
+"""Distinct values, and aggregates over all rows of a small result."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def group_sum(
-    df: DataFrame,
-    keys: str | Sequence[str],
-    measures: str | Sequence[str],
-    zero_if_empty: bool = True,
-) -> DataFrame:
-    """Sum measures per key.
-
-    Rows with a NULL in any key are dropped (a missing key forms no group).  A
-    group whose measure is NULL in every row sums to 0 rather than NULL, so an
-    entity with no values still counts, with value 0.  Aggregation is two-phase
-    (partial per map task, final after the shuffle), so a hot key is combined
-    before it crosses the network.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    measures = [measures] if isinstance(measures, str) else list(measures)
-    kept = df.dropna(subset=keys)
-    aggs = []
-    for m in measures:
-        s = F.sum(m)
-        if zero_if_empty:
-            s = F.coalesce(s, F.lit(0).cast(df.schema[m].dataType))
-        aggs.append(s.alias(m))
-    return kept.groupBy(*keys).agg(*aggs)
-
-
-def group_mean_count(
-    df: DataFrame, key: str, mean_of: str, count_of: str, mean_name: str, count_name: str
-) -> DataFrame:
-    """Per key: mean of one column (as double) and non-NULL count of another."""
-    return (
-        df.dropna(subset=[key])
-        .groupBy(key)
-        .agg(
-            F.try_divide(F.sum(mean_of).cast("double"), F.count(mean_of)).alias(mean_name),
-            F.count(count_of).alias(count_name),
-        )
-    )
-
-
-def column_max(df: DataFrame, c: str) -> Column:
-    """The column's maximum (NULLs skipped) as a scalar subquery.
-
-    Spark runs the one-row aggregate once and uses its value as a constant in the
-    outer plan: no join and no single-partition window over the data.
-    """
-    return df.select(F.max(c)).scalar()
-
-
-def column_mean(df: DataFrame, c: str) -> Column:
-    """Unweighted mean of the column (NULLs skipped) as a scalar subquery."""
-    return df.select(F.avg(c)).scalar()
-
-
-def filter_above_mean(df: DataFrame, c: str, decimals: int = 9) -> DataFrame:
-    """Rows whose value is strictly above the column's own mean.
-
-    Both sides are rounded to ``decimals`` places first, so a mean that lands a
-    rounding error below equal values does not let them all pass.
-    """
-    mean = column_mean(df, c)
-    return df.where(F.round(F.col(c), decimals) > F.round(mean, decimals))
-
-
 def distinct_values(df: DataFrame, c: str) -> DataFrame:
     """Distinct values of a column, NULL included as one value; no order promised."""
     return df.select(c).distinct()

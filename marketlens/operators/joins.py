@@ -35,21 +35,3 @@ def left_join(
     )
     cond = lf[on].eqNullSafe(rf[rkey]) if match_nulls else lf[on] == rf[rkey]
     return lf.join(rf, cond, "left").drop(rkey)
-
-
-def left_join_in_parts(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """The rows of ``left.join(right, on, "left")``, planned as inner join plus anti join.
-
-    Adaptive execution can split an oversized partition of either side of an inner
-    join, but only the left side of a left outer join.  Writing the outer join as
-    the matches plus the unmatched left rows (NULL right columns) keeps a right-side
-    key that holds a large share of the rows from landing in one task.  NULL keys
-    match nothing, exactly as in the outer join.  The left side is read twice.
-    """
-    right_keys = right.select(on).where(F.col(on).isNotNull()).distinct()
-    matched = left.join(right, on)
-    unmatched = left.join(right_keys, on, "left_anti")
-    for field in right.schema.fields:
-        if field.name != on:
-            unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return matched.unionByName(unmatched)

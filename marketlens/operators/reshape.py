@@ -21,11 +21,3 @@ def map_labels(c: str | Column, mapping: Mapping[str, str]) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     lookup = F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
     return F.try_element_at(lookup, c)
-
-
-def replace_values(df: DataFrame, column: str, mapping: Mapping) -> DataFrame:
-    """Replace listed values of one column (for example infinity by -1); others pass through."""
-    out = F.col(column)
-    for old, new in mapping.items():
-        out = F.when(F.col(column) == F.lit(old), F.lit(new)).otherwise(out)
-    return df.withColumn(column, out)

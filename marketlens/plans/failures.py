@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import failure_rate, flag
 from marketlens.functions.columns import status_in
 from marketlens.model import DELIVERED_STATUSES, FAILED_STATUSES, TOP_K
-from marketlens.operators import left_join_in_parts, over_all_rows, sort_by, top_k, with_position
+from marketlens.operators import left_join, over_all_rows, sort_by, top_k, with_position
 
 RATE_COLUMNS = ("is_failed", "is_delivered", "failed_rate_pct")
 
@@ -52,13 +52,9 @@ def order_lines(
     products: DataFrame,
     translation: DataFrame,
 ) -> DataFrame:
-    """Every line with its product, category, English category and flags.
-
-    The order-to-item join is planned as matches plus orders without items, so
-    that an order with very many items can be split by adaptive skew handling.
-    """
+    """Every line with its product, category, English category and flags."""
     outcomes = order_outcomes(orders).drop("customer_id")
-    lines = left_join_in_parts(outcomes, items.select("order_id", "product_id"), "order_id")
+    lines = left_join(outcomes, items.select("order_id", "product_id"), "order_id")
     prod = products.select("product_id", "product_category_name")
     return (
         lines.join(prod, "product_id", "left")
@@ -306,27 +302,19 @@ def state_failure_rate(orders, items, customers) -> DataFrame:
 
 def category_failure_rate_by_state(orders, items, products, translation, customers) -> DataFrame:
     """Per (customer state, English category): failed and delivered lines and the rate."""
-    lines = _item_outcomes(orders, items, FAILED_STATUSES, DELIVERED_STATUSES, "product_id")
-    per_account_product = _sum_flags(
-        lines.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()),
-        "customer_id",
-        "product_id",
-    )
     prod = products.select("product_id", "product_category_name").where(
         F.col("product_category_name").isNotNull()
     )
     names = translation.select("product_category_name", "product_category_name_english").where(
         F.col("product_category_name_english").isNotNull()
     )
-    per_account_category = _sum_flags(
-        per_account_product.join(prod, "product_id").join(names, "product_category_name"),
-        "customer_id",
-        "product_category_name_english",
+    # The state joins the orders, so items shrink to a row per state and product before they meet more tables.
+    placed = order_outcomes(orders).join(_state_copies(customers), "customer_id").select(
+        "order_id", "customer_state", *[(F.col(c) * F.col("copies")).alias(c) for c in ("is_failed", "is_delivered")]
     )
-    per_pair = (
-        per_account_category.join(_state_copies(customers), "customer_id")
-        .groupBy("customer_state", "product_category_name_english")
-        .agg(*_times("copies"))
+    per_product = _sum_flags(items.select("order_id", "product_id").join(placed, "order_id"), "customer_state", "product_id")
+    per_pair = _sum_flags(
+        per_product.join(prod, "product_id").join(names, "product_category_name"), "customer_state", "product_category_name_english"
     )
     out = with_rate(per_pair, ["customer_state", "product_category_name_english"])
     return out.orderBy(

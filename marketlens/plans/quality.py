@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from marketlens.operators import distinct_values
+
 # (child table, child column, parent table, parent column) for each reference.
 REFERENCES = (
     ("orders_dataset", "customer_id", "customers_dataset", "customer_id"),
@@ -29,7 +31,7 @@ REFERENCES = (
 
 def order_statuses(orders: DataFrame) -> DataFrame:
     """Distinct status values, compared exactly; NULL is one value."""
-    return orders.select("order_status").distinct()
+    return distinct_values(orders, "order_status")
 
 
 def order_status_counts(orders: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import money, money_to_double, nan_to_null, scaled_by
 from marketlens.model import DELIVERED_STATUS, TOP_K
-from marketlens.operators import left_join_in_parts, over_all_rows, sort_by, top_k, top_k_per_group
+from marketlens.operators import left_join, over_all_rows, sort_by, top_k, top_k_per_group
 
 # ---------------------------------------------------------------- building blocks
 
@@ -34,17 +34,14 @@ def delivered_orders(orders: DataFrame, status: str = DELIVERED_STATUS) -> DataF
 def paid_orders(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per paid row: the delivered order, one payment, one customer row.
 
-    The payment join is planned in parts (matches plus unpaid orders) so that an
-    order with very many payments can be split.  The customer join is a plain
-    left join: the paid rows, where a very active account shows up, are its left
-    side, which adaptive execution can split; splitting both joins would make
-    Spark compute the payment join twice.
+    Each join has the rows that can pile up on one key, such as a very active
+    account, on its left, where adaptive execution splits them.
     """
     pay = payments.select(
         "order_id", "payment_sequential", nan_to_null("payment_value").alias("payment_value")
     )
     cust = customers.select("customer_id", "customer_unique_id", "customer_state")
-    with_payments = left_join_in_parts(delivered_orders(orders), pay, "order_id")
+    with_payments = left_join(delivered_orders(orders), pay, "order_id")
     return with_payments.join(cust, "customer_id", "left").select(
         "order_id",
         "customer_id",

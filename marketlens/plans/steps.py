@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import nan_to_null
 from marketlens.model import DELIVERED_STATUS
-from marketlens.operators import left_join_in_parts
+from marketlens.operators import left_join
 from marketlens.plans import sales
 
 
@@ -31,12 +31,12 @@ def delivered_order_payments(orders: DataFrame, payments: DataFrame) -> DataFram
         "payment_installments",
         nan_to_null("payment_value").alias("payment_value"),
     )
-    return left_join_in_parts(sales.delivered_orders(orders), pay, "order_id")
+    return left_join(sales.delivered_orders(orders), pay, "order_id")
 
 
 def order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders of every status with each item row; an order without items keeps one row."""
-    return left_join_in_parts(
+    return left_join(
         orders.select("order_id", "customer_id", "order_status"),
         items.select("order_id", "order_item_id", "product_id", "seller_id", "price"),
         "order_id",

@@ -2,9 +2,9 @@
 
 The arriving table is joined to the static ones in each micro-batch and the
 counts or exact sums are kept in Spark's checkpointed state store, keyed by
-the KPI's group.  Each micro-batch writes the complete current result to a
-Parquet table (replacing the previous version), so the table always shows the
-KPI over everything received so far.  On restart from the same checkpoint,
+the KPI's group.  Each micro-batch writes the complete current result as a new
+version of a Parquet table. Readers take the latest complete version, so they
+always find the KPI over everything received so far, also while the next one is written.  On restart from the same checkpoint,
 state and source progress resume together: nothing is counted twice.
 
 Money is summed as an exact decimal, so the final result does not depend on the
@@ -19,6 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions import failure_rate, flag, money, money_to_double
 from marketlens.model import DELIVERED_STATUS, DELIVERED_STATUSES, FAILED_STATUSES
+from marketlens.sources.versions import latest_version, remove_folder
+
+KEPT_VERSIONS = 3
 
 
 def order_status_counts_stream(orders: DataFrame) -> DataFrame:
@@ -102,10 +105,21 @@ def start_snapshot_sink(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``table_path`` equal to the complete current result of a streaming aggregate."""
+    """Keep ``table_path`` equal to the complete current result of a streaming aggregate.
+
+    A version that is repeated after a stop replaces itself. The last few versions
+    stay for jobs that still read them; older ones of this run are removed.
+    """
+
+    written: list[str] = []
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        path = f"{table_path}/version={batch_id:012d}"
+        batch.write.mode("overwrite").parquet(path)
+        if path not in written:
+            written.append(path)
+        if len(written) > KEPT_VERSIONS:
+            remove_folder(batch.sparkSession, written.pop(0))
 
     writer = (
         result.writeStream.outputMode("complete")
@@ -122,7 +136,7 @@ def start_snapshot_sink(
 
 def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest complete result written by :func:`start_snapshot_sink`."""
-    return spark.read.parquet(table_path)
+    return spark.read.parquet(latest_version(spark, table_path))
 
 
 def sales_snapshot(spark: SparkSession, table_path: str) -> DataFrame:

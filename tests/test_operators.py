@@ -1,24 +1,15 @@
 """The generic operators on small made-up rows, including NULL keys and ties."""
 
-import math
-
 import pytest
 
 from pyspark.sql import functions as F
 
 from marketlens.operators import (
-    column_max,
-    column_mean,
     distinct_values,
-    filter_above_mean,
-    group_mean_count,
-    group_sum,
     left_join,
-    left_join_in_parts,
     map_labels,
     over_all_rows,
     preview,
-    replace_values,
     sort_by,
     top_k,
     top_k_per_group,
@@ -41,35 +32,8 @@ def test_left_join_nulls_suffixes_and_fan_out(spark):
     assert (None, 3, 12) in nulls
 
 
-def test_left_join_in_parts_equals_outer_join(spark):
-    left = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("a", 4)], "k string, v int")
-    right = spark.createDataFrame([("a", 10), ("a", 11), (None, 12), ("c", 13)], "k string, w int")
-    want = sorted(rows(left.join(right, "k", "left").select("k", "v", "w")), key=str)
-    got = sorted(rows(left_join_in_parts(left, right, "k").select("k", "v", "w")), key=str)
-    assert got == want
-
-
-def test_group_sum_drops_null_keys_and_fills_zero(spark):
-    df = spark.createDataFrame(
-        [("a", 1.0), ("a", None), ("b", None), (None, 5.0)], "k string, v double"
-    )
-    assert sorted(rows(group_sum(df, "k", "v"))) == [("a", 1.0), ("b", 0.0)]
-    assert sorted(rows(group_sum(df, "k", "v", zero_if_empty=False)), key=str) == [("a", 1.0), ("b", None)]
-
-
-def test_group_mean_count(spark):
-    df = spark.createDataFrame([("s", 1.0, "x"), ("s", 3.0, "y"), ("t", 0.0, None)], "k string, v double, id string")
-    got = sorted(rows(group_mean_count(df, "k", "v", "id", "mean", "n")))
-    assert got == [("s", 2.0, 2), ("t", 0.0, 0)]
-
-
-def test_scalars_and_above_mean(spark):
-    df = spark.createDataFrame([(0.1,)] * 10 + [(None,)], "v double")
-    assert rows(df.select(column_max(df, "v"))) [0][0] == 0.1
-    assert math.isclose(rows(df.select(column_mean(df, "v")))[0][0], 0.1)
-    assert filter_above_mean(df, "v").count() == 0
+def test_aggregate_over_all_rows(spark):
     mixed = spark.createDataFrame([(1.0,), (2.0,), (6.0,)], "v double")
-    assert rows(filter_above_mean(mixed, "v")) == [(6.0,)]
     assert rows(mixed.select(over_all_rows(F.max("v")).alias("m")).distinct()) == [(6.0,)]
 
 
@@ -90,14 +54,12 @@ def test_top_k_per_group(spark):
     assert got == [("x", 1, "p"), ("x", 2, "q"), ("y", 1, "s")]
 
 
-def test_unpivot_labels_replace_distinct_preview(spark):
+def test_unpivot_labels_distinct_preview(spark):
     df = spark.createDataFrame([("s", 1.0, None)], "id string, a double, b double")
     long = unpivot(df, ["id"], ["a", "b"], "metric", "value")
     assert sorted(rows(long), key=str) == sorted([("s", "a", 1.0), ("s", "b", None)], key=str)
     labelled = long.select(map_labels("metric", {"a": "Alpha"}).alias("m"))
     assert sorted(rows(labelled), key=str) == sorted([("Alpha",), (None,)], key=str)
-    inf = spark.createDataFrame([(float("inf"),), (2.0,)], "r double")
-    assert sorted(rows(replace_values(inf, "r", {float("inf"): -1.0}))) == [(-1.0,), (2.0,)]
     dup = spark.createDataFrame([("a",), ("a",), (None,)], "s string")
     assert sorted(rows(distinct_values(dup, "s")), key=str) == sorted([("a",), (None,)], key=str)
     assert preview(dup, 2).count() == 2 and preview(dup, 10).count() == 3
