@@ -41,7 +41,7 @@ from marketlens.llm.storage import map_batches, materialize, new_folder
 END_ID = 2
 
 #: Pieces of text whose ids a Python worker remembers, from one task to the next; twice as many at most.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 250_000
 
 _HEAD = struct.Struct("<QI")
 _FOOT = struct.Struct("<I")
