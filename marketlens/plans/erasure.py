@@ -7,6 +7,7 @@ import hmac
 import secrets
 import uuid
 from collections.abc import Mapping
+from contextlib import ExitStack
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,47 +49,55 @@ def erase_persons(spark: SparkSession, tables: Mapping[str, DataFrame], persons:
     orders stay together and sales, states and person counts keep their values.
     Zip prefix, city and the texts of their reviews go. All other values and
     rows stay, repeated ones included. Persons that the tables don't hold change nothing,
-    so the same request can be repeated.
+    so the same request can be repeated. ``persons`` is read once.
 
     The tables appear below ``root`` together, once a check found none of the old
     ids in them. Versions that were there before move to ``<root>/_replaced-<id>/``:
     they still hold the data, so delete them.
     """
-    customers = tables["customers_dataset"]
-    asked = persons.select("customer_unique_id").where("customer_unique_id is not null").distinct()
-    accounts = customers.join(asked, "customer_unique_id", "left_semi").select("customer_id").where("customer_id is not null").distinct()
-    orders = tables["orders_dataset"].join(accounts, "customer_id", "left_semi").select("order_id").where("order_id is not null").distinct()
-    found = {"customers_dataset": (asked, "customer_unique_id"), "orders_dataset": (accounts, "customer_id"), "order_reviews_dataset": (orders, "order_id")}
-
     renewed = _new_ids()
     label = uuid.uuid4().hex[:12]
     incoming = f"{root.rstrip('/')}/_incoming-{label}"
-    report = []
-    for name in TABLES:
-        frame, (keys, key) = tables[name], found[name]
-        theirs = F.col("theirs").isNotNull()
-        marked = frame.join(keys.withColumn("theirs", F.lit(True)), key, "left")
-
-        def erased(column: str) -> Column:
-            if column in ERASED[name]:
-                return F.when(~F.coalesce("theirs", F.lit(False)), F.col(column)).alias(column)
-            if column in ("customer_unique_id", "customer_id"):
-                return F.when(theirs, F.col(f"new_{column}")).otherwise(F.col(column)).alias(column)
-            return F.col(column)
-
-        for column in {"customer_unique_id", "customer_id"} & set(frame.columns):
-            marked = marked.withColumn(f"new_{column}", renewed(F.when(theirs, F.col(column))))
-        marked.select(*[erased(c) for c in frame.columns]).write.parquet(table_path(incoming, name))
-        theirs_only = frame.join(keys, key, "left_semi")
-        if name == "order_reviews_dataset":
-            theirs_only = theirs_only.where(" or ".join(f"{c} is not null" for c in ERASED[name]))
-        report.append((name, frame.count(), theirs_only.count()))
-
-    written = {name: read_table(spark, incoming, name) for name in TABLES}
-    for name, column, keys in (
-        ("customers_dataset", "customer_unique_id", asked), ("customers_dataset", "customer_id", accounts), ("orders_dataset", "customer_id", accounts)
-    ):
-        if not written[name].join(keys, column, "left_semi").isEmpty():
-            raise RuntimeError(f"{name} still holds an erased {column}")
+    with ExitStack() as kept:
+
+        def found_once(ids: DataFrame) -> DataFrame:
+            """Ids that stay in the executors' storage; with their number known, Spark can send a short list to the rows."""
+            kept.callback(ids.persist().unpersist)
+            ids.count()
+            return ids
+
+        asked = found_once(persons.select("customer_unique_id").where("customer_unique_id is not null").distinct())
+        accounts = found_once(tables["customers_dataset"].join(asked, "customer_unique_id", "left_semi").groupBy("customer_id").agg(F.count("*").alias("rows")))
+        orders = found_once(tables["orders_dataset"].join(accounts, "customer_id", "left_semi").groupBy("order_id").agg(F.count("*").alias("rows")))
+        texts = tables["order_reviews_dataset"].where(" or ".join(f"{c} is not null" for c in ERASED["order_reviews_dataset"]))
+        found = {
+            "customers_dataset": (asked, "customer_unique_id", accounts.agg(F.sum("rows"))),
+            "orders_dataset": (accounts, "customer_id", orders.agg(F.sum("rows"))),
+            "order_reviews_dataset": (orders, "order_id", texts.join(orders, "order_id", "left_semi").agg(F.count("*"))),
+        }
+        report = []
+        for name in TABLES:
+            frame, (keys, key, changed) = tables[name], found[name]
+            theirs = F.col("theirs").isNotNull()
+            marked = frame.join(keys.select(key, F.lit(True).alias("theirs")), key, "left")
+
+            def erased(column: str) -> Column:
+                if column in ERASED[name]:
+                    return F.when(~F.coalesce("theirs", F.lit(False)), F.col(column)).alias(column)
+                if column in ("customer_unique_id", "customer_id"):
+                    return F.when(theirs, F.col(f"new_{column}")).otherwise(F.col(column)).alias(column)
+                return F.col(column)
+
+            for column in {"customer_unique_id", "customer_id"} & set(frame.columns):
+                marked = marked.withColumn(f"new_{column}", renewed(F.when(theirs, F.col(column))))
+            marked.select(*[erased(c) for c in frame.columns]).write.parquet(table_path(incoming, name))
+            report.append((name, frame.count(), changed.first()[0] or 0))
+
+        written = {name: read_table(spark, incoming, name) for name in TABLES}
+        for name, column, keys in (
+            ("customers_dataset", "customer_unique_id", asked), ("customers_dataset", "customer_id", accounts), ("orders_dataset", "customer_id", accounts)
+        ):
+            if not written[name].join(keys, column, "left_semi").isEmpty():
+                raise RuntimeError(f"{name} still holds an erased {column}")
     publish(spark, incoming, root, TABLES, f"{root.rstrip('/')}/_replaced-{label}")
     return spark.createDataFrame(report, "table_name string, row_count long, changed_count long")

@@ -40,3 +40,17 @@ def test_unknown_persons_change_nothing(spark, sample, scratch_dir):
     assert [r.changed_count for r in report.collect()] == [0, 0, 0]
     for name in TABLES:
         assert rows(read_table(spark, scratch_dir, name)) == rows(tables[name])
+
+
+def test_requests_are_read_once(spark, sample, scratch_dir):
+    tables = {name: spark.read.parquet(f"{sample}/{name}.parquet") for name in TABLES}
+    ids = [r.customer_unique_id for r in tables["customers_dataset"].select("customer_unique_id").distinct().limit(5).collect()]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    persons = spark.createDataFrame(spark.sparkContext.parallelize([(i,) for i in ids], 1).map(counted), "customer_unique_id string")
+    erase_persons(spark, tables, persons, scratch_dir)
+    assert read.value == len(ids)
