@@ -13,17 +13,19 @@ Lines are split into training and held-out sets by a number derived from the
 order id's hash, so all items of one order land on the same side and the split
 is the same on every recomputation.  Every line is scored: resolved held-out
 lines measure the model, and lines of orders still in flight get the risk the
-model was built for.  When the session has a checkpoint folder, the feature
-rows are written there once and reused.
+model was built for.  When the session has a checkpoint folder, the lines and
+their feature rows are written there once and reused.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.model import DELIVERED_STATUSES, FAILED_STATUSES
@@ -45,11 +47,16 @@ def risk_lines(
     """
     cat = products.groupBy("product_id").agg(F.min("product_category_name").alias("product_category_name"))
     state = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+    # States join the orders, which are fewer than the items and need no customer id afterwards.
+    placed = (
+        orders.select("order_id", "customer_id", "order_status")
+        .join(state, "customer_id", "left")
+        .drop("customer_id")
+    )
     lines = (
         items.select("order_id", "order_item_id", "product_id", "seller_id", "price")
-        .join(orders.select("order_id", "customer_id", "order_status"), "order_id")
+        .join(placed, "order_id")
         .join(cat, "product_id", "left")
-        .join(state, "customer_id", "left")
     )
     failed = F.col("order_status").isin(list(FAILED_STATUSES))
     resolved = failed | F.col("order_status").isin(list(DELIVERED_STATUSES))
@@ -75,38 +82,31 @@ def risk_lines(
     )
 
 
-def _encode(
-    lines: DataFrame, train: DataFrame, column: str, prior, weight: float, folds: int
-) -> DataFrame:
+def _rates(train: DataFrame, column: str, prior: float, weight: float, folds: int) -> DataFrame:
+    """The smoothed failure rates of each key: ``rates[i]`` without the lines of fold i, the last one with all lines."""
+
+    def rate(counted: Column) -> Column:
+        failures = F.coalesce(F.sum(F.when(counted, F.col("label"))), F.lit(0.0))
+        return (failures + prior * weight) / (F.count(F.when(counted, 1)) + weight)
+
+    without = [rate(F.col("fold") != fold) for fold in range(folds)]
+    return train.groupBy(column).agg(F.array(*without, rate(F.lit(True))).alias("rates"))
+
+
+def _encode(lines: DataFrame, rates: DataFrame, column: str, prior: float, folds: int) -> DataFrame:
     """Add ``<column>_risk``: the logit of the key's smoothed failure rate.
 
     Training lines get the rate from the *other* folds of the training lines
     (out-of-fold), so a line never informs its own encoding and the fitted
     weights are not inflated by it; held-out and open lines get the rate from
-    all training lines.  Both come from one per-(key, fold) aggregate.
+    all training lines.
     """
-    per_fold = train.groupBy(column, "fold").agg(
-        F.sum("label").alias("f"), F.count(F.lit(1)).alias("n")
-    )
-    totals = per_fold.groupBy(column).agg(F.sum("f").alias("tf"), F.sum("n").alias("tn"))
-    full = totals.select(
-        column, ((F.col("tf") + prior * weight) / (F.col("tn") + weight)).alias("full_rate")
-    )
-    out_of_fold = per_fold.join(totals, column).select(
-        column,
-        "fold",
-        ((F.col("tf") - F.col("f") + prior * weight) / (F.col("tn") - F.col("n") + weight)).alias(
-            "oof_rate"
-        ),
-    )
-    rate = F.coalesce(
-        F.when(F.col("split") == "train", F.col("oof_rate")).otherwise(F.col("full_rate")), prior
-    )
+    place = F.when(F.col("split") == "train", F.col("fold")).otherwise(folds)
+    rate = F.coalesce(F.get("rates", place), F.lit(prior))
     return (
-        lines.join(full, column, "left")
-        .join(out_of_fold, [column, "fold"], "left")
+        lines.join(rates, column, "left")
         .withColumn(f"{column}_risk", F.log(rate / (F.lit(1.0) - rate)))
-        .drop("full_rate", "oof_rate")
+        .drop("rates")
     )
 
 
@@ -120,19 +120,29 @@ def failure_risk_scores(
     folds: int = 5,
 ) -> DataFrame:
     """Every item line scored with its failure probability by a model fit on training lines."""
-    lines = risk_lines(orders, items, products, customers, holdout_fraction, folds)
-    train = lines.where(F.col("split") == "train")
-    # Smoothed base rate; kept strictly inside (0, 1) so its logit is finite.
-    prior = train.select(((F.sum("label") + 1.0) / (F.count(F.lit(1)) + 2.0))).scalar()
-    encoded = lines
-    for column in ENCODED:
-        encoded = _encode(encoded, train, column, prior, smoothing, folds)
-    encoded = encoded.withColumn("log_price", F.log1p(F.coalesce(F.col("price"), F.lit(0.0))))
-    if encoded.sparkSession.sparkContext.getCheckpointDir():
-        # The feature rows feed the fit, the scoring and any evaluation: write
-        # them once to the shared checkpoint folder instead of recomputing the
-        # joins and encodings for each.
-        encoded = encoded.checkpoint(eager=True)
+    with ExitStack() as kept:
+
+        def computed_once(df: DataFrame) -> DataFrame:
+            kept.callback(df.persist().unpersist)
+            df.count()
+            return df
+
+        lines = risk_lines(orders, items, products, customers, holdout_fraction, folds)
+        # The lines feed every encoding, the feature rows the fit, the scoring and any
+        # evaluation: write both once to the shared checkpoint folder, if there is one.
+        shared = lines.sparkSession.sparkContext.getCheckpointDir()
+        lines = lines.checkpoint() if shared else computed_once(lines)
+        train = lines.where(F.col("split") == "train")
+        # Smoothed base rate; kept strictly inside (0, 1) so its logit is finite.
+        prior = train.select((F.sum("label") + 1.0) / (F.count(F.lit(1)) + 2.0)).first()[0]
+        encoded = lines
+        for column in ENCODED:
+            # With their size known, Spark can send few rates to the lines instead of moving the lines.
+            rates = computed_once(_rates(train, column, prior, smoothing, folds))
+            encoded = _encode(encoded, rates, column, prior, folds)
+        encoded = encoded.withColumn("log_price", F.log1p(F.coalesce(F.col("price"), F.lit(0.0)))).drop("fold", "seller_category")
+        if shared:
+            encoded = encoded.checkpoint()
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(encoded)
     model = LogisticRegression(maxIter=50, regParam=0.001, labelCol="label").fit(
         assembled.where(F.col("split") == "train")

@@ -20,3 +20,22 @@ def test_held_out_quality(spark, data_root):
         assert metrics.log_loss < metrics.base_rate_log_loss, metrics
     finally:
         scores.unpersist()
+
+
+def test_items_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    n = 60
+    status = ["delivered", "canceled", "shipped"]
+    orders = spark.createDataFrame([(f"o{i}", f"c{i}", status[i % 3]) for i in range(n)], "order_id string, customer_id string, order_status string")
+    lines = spark.sparkContext.parallelize([(f"o{i}", 1, f"p{i % 4}", f"s{i % 5}", float(i)) for i in range(n)], 2).map(counted)
+    items = spark.createDataFrame(lines, "order_id string, order_item_id long, product_id string, seller_id string, price double")
+    products = spark.createDataFrame([(f"p{i}", f"category {i % 2}") for i in range(4)], "product_id string, product_category_name string")
+    customers = spark.createDataFrame([(f"c{i}", "SP" if i % 2 else "RJ") for i in range(n)], "customer_id string, customer_state string")
+    scores = risk.failure_risk_scores(orders, items, products, customers)
+    assert len(scores.collect()) == n
+    assert read.value == n
