@@ -25,6 +25,7 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,6 +55,9 @@ _CUT = "\x1e"
 #: The tokenizer parts a stop from a letter or digit before it, but not from a space or another sign.
 _BOUND_STOP = re.compile(r"[\W_][.,]")
 
+#: One word, which the tokenizer never cuts before it merges bytes. Others hold digits or signs.
+_WORD = re.compile(r" ?[^\W\d_]+")
+
 INDEX_COLUMNS = "doc_id long, file string, offset long, length long, n_tokens long"
 
 
@@ -101,6 +105,9 @@ class WordwiseTokenizer:
         self._tokenizer.no_truncation()
         self._kind = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self._break = self._ids("\n")[0]
+        self._merge = self._tokenizer.model.tokenize
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._merges_words = self._tokenizer.normalizer is None and all(token.special for token in added)
         self._known = RecentValues(self._encode_pieces, REMEMBERED_PIECES)
 
     @staticmethod
@@ -114,6 +121,18 @@ class WordwiseTokenizer:
         return text.split(_CUT)
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """The packed ids of each piece. Most are words, and merging their bytes directly takes a third of the time."""
+        words = [self._merges_words and _WORD.fullmatch(piece) is not None for piece in pieces]
+        others = self._encode_lines([piece for piece, word in zip(pieces, words, strict=True) if not word])
+        for piece, word in zip(pieces, words, strict=True):
+            yield self._encode_word(piece) if word else next(others)
+
+    def _encode_word(self, word: str) -> bytes:
+        # The model writes bytes as characters: letters of ASCII as they are, a space as Ġ.
+        parts = [word.replace(" ", "Ġ")] if word.isascii() else [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+        return array(self._kind, [token.id for part in parts for token in self._merge(part)]).tobytes()
+
+    def _encode_lines(self, pieces: list[str]) -> Iterator[bytes]:
         """The packed ids of each piece. Many are encoded as the lines of one text, and its ids cut at the line breaks."""
         for at in range(0, len(pieces), 1000):
             group = pieces[at : at + 1000]

@@ -39,6 +39,20 @@ def test_token_files_round_trip(make_documents, spark, scratch_dir):
         start += row.n_tokens
 
 
+def test_new_words_are_merged_without_a_search_for_their_bounds(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    plain = tokenizers.Tokenizer.from_file(jobs.vocabulary_path())
+    text = "Zanzibar quöte élan ÀÉ ʰa ªº Ĳssel слово 文字 unwordlike"
+    tokenizer = token_records.WordwiseTokenizer(jobs.vocabulary_path())
+
+    def whole_texts(text):
+        assert not text, "words need no search for their bounds"
+        return np.array([], "H")
+
+    monkeypatch.setattr(tokenizer, "_ids", whole_texts)
+    assert tokenizer.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_damaged_records_are_noticed():
     record = token_records.frame(np.array([1, 70_000, 2], np.uint32))
     assert token_records.unframe(record).tolist() == [1, 70_000, 2]
