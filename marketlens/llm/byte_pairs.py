@@ -6,10 +6,11 @@ As long as two neighbours together are a token, the pair whose token has the
 lowest rank is merged, the leftmost first.
 
 Each task keeps the vocabulary and its merge table in a small in-process
-database. One recursive query merges all new words of a batch together: its rows
-are the tokens of words by position, which meet the merge table as pairs. Equal
-words are encoded once and remembered. Decoding joins the token ids with the
-vocabulary and strings the bytes together by position.
+database. All new words of a batch are merged together, step by step: a query
+joins the neighbouring tokens of all words with the merge table, and every merge
+that no other one can prevent is made at once. Equal words are encoded once and
+remembered. Decoding joins the different token ids with the vocabulary and
+strings the bytes together by position.
 
 Token ids travel as packed little-endian unsigned 32-bit integers, as
 ``numpy.frombuffer(ids, "<u4")`` reads them.
@@ -19,12 +20,14 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +38,12 @@ from marketlens.llm.storage import map_batches
 #: Contractions, words, numbers and signs with the space before them, and other white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The same for the standard library's engine, which takes half the time but has no names for these classes of characters.
+_SPLIT_BY_CLASSES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"""
+
+#: Characters that need more than 16 bits. Classes that hold any of them are slow to match in the standard library.
+_RARE = re.compile("[\U00010000-\U0010ffff]")
+
 #: Characters of text, bytes of new words and token ids that one step works on.
 STEP_CHARACTERS = 1 << 21
 STEP_BYTES = 1 << 20
@@ -45,12 +54,15 @@ REMEMBERED_WORDS = 600_000
 #: No match of the pattern goes on into white space after another character.
 _SEAM = regex.compile(r"\S(?=\s)")
 
+#: Stands for the rank of a merge that does not exist.
+_NEVER = (1 << 31) - 1
+
 # What two neighbouring tokens can become. ``merged`` is the token that both make together.
 # ``right_lost`` is the lowest rank at which the right one can go to its left neighbour, this one or
 # a longer one that ends with it, and ``left_lost`` the same for the left one. A pair is ``early`` if
 # merging it ahead of its turn is safe: no longer token of lower rank holds the merged token next to a
 # neighbour, unless that neighbour would have been merged with its half before.
-_NEIGHBOURS = """
+_NEIGHBOURS = f"""
 create table neighbours as
 with cuts as (
     select id as whole, bytes[1:cut] as head, bytes[cut + 1:] as tail
@@ -76,50 +88,31 @@ found as (
     select part, right_id, null, merged, null from pairs join tails on whole = left_id
   union all
     select left_id, part, null, null, merged from pairs join heads on whole = right_id)
-select left_id::bigint << 32 | right_id as pair, min(merged) as merged, min(right_lost) as right_lost, min(left_lost) as left_lost,
+select left_id::bigint << 32 | right_id as pair, coalesce(min(merged), {_NEVER}) as merged,
+    coalesce(min(right_lost), {_NEVER}) as right_lost, coalesce(min(left_lost), {_NEVER}) as left_lost,
     not bool_or(late.left_id is not null) as early
 from found left join late using (left_id, right_id) group by left_id, right_id
 """
 
-# A step merges every pair that no other merge can reach any more: its rank is below all at which one
-# of its tokens could go to a neighbour. It also merges the best pair of the word, and every
-# second one in a run of equal tokens, from the left. ``best`` holds rank and position.
-_ENCODE = """
-with recursive tokens(word, pos, id, open) as (
-    select word, pos, id, true from letters
-  union all
-    select word, pos, case when taken then merged else id end, best is not null from (
-        select *, pos > 0 and lag(taken) over (order by word, pos) as absorbed from (
-            select word, pos, id, merged, min(ranked) over whole as best, coalesce(
-                early and merged < coalesce(lag(right_lost) over w, merged + 1) and merged <= coalesce(lead(left_lost) over w, merged)
-                or merged = min(ranked) over whole >> 32 and (
-                    ranked = min(ranked) over whole
-                    or early and (equal_before or merged is distinct from lag(merged) over w)
-                        and (place - max(case when equal_before then 0 else place end) over w) % 2 = 0), false) as taken
-            from (
-                select p.*, merged, early, left_lost, right_lost, merged::bigint << 32 | pos as ranked
-                from (
-                    select word, pos, id, id::bigint << 32 | lead(id) over w as pair,
-                        coalesce(lag(id) over w = id, false) as equal_before, row_number() over w as place
-                    from tokens where open window w as (partition by word order by pos)) p
-                left join neighbours n on n.pair = p.pair)
-            window w as (partition by word order by pos),
-                whole as (partition by word order by pos rows between unbounded preceding and unbounded following)))
-    where absorbed is not true
-)
-select word, list(id order by pos) as ids from tokens where not open group by word order by word
-"""
+_MEET = "select place, merged, right_lost, left_lost, early from pairs join neighbours using (pair)"
 
-_DECODE = """
-select part, count(*) as found, unhex(string_agg(hex(bytes), '' order by pos)) as bytes
-from spelled join vocabulary using (id) group by part order by part
-"""
+_SPELL = "select bytes from spelled left join vocabulary using (id) order by place"
 
 
-def _numbered(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For runs of the given lengths: the number of the run and the place in it, for each element."""
-    run = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-    return run, (np.arange(len(run)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
+@functools.cache
+def _common_pattern() -> re.Pattern:
+    """``SPLIT_PATTERN`` for texts without rare characters, with classes as the ``regex`` module knows them."""
+    characters = "".join(map(chr, range(1 << 16)))
+    classes = {}
+    for name, kind in (("L", r"\p{L}+"), ("N", r"\p{N}+"), ("S", r"\s+")):
+        runs = (run.span() for run in regex.finditer(kind, characters))
+        classes[name] = "".join(f"\\u{start:04x}-\\u{end - 1:04x}" for start, end in runs)
+    return re.compile(_SPLIT_BY_CLASSES.format(**classes))
+
+
+def _shifted(values: np.ndarray, first) -> np.ndarray:
+    """Each element's predecessor."""
+    return np.concatenate([[first], values[:-1]]).astype(values.dtype)
 
 
 def _steps(numbered: Iterable[tuple], size: Callable[..., int], most: int) -> Iterator[list[tuple]]:
@@ -147,6 +140,7 @@ class BytePairCodec:
             self._token = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._letters = np.array([self._token[bytes([b])] for b in range(256)], np.int32)
         self._split = regex.compile(pattern)
+        self._split_common = _common_pattern() if pattern == SPLIT_PATTERN else self._split
         self._known = RecentValues(self._encode_words, REMEMBERED_WORDS)
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         table = pa.table({"id": pa.array(self._token.values(), pa.int32()), "bytes": pa.array(self._token, pa.binary())})
@@ -172,15 +166,52 @@ class BytePairCodec:
         rest = [k for k, known in enumerate(out) if known is None]
         out = [None if known is None else known.to_bytes(4, "little") for known in out]
         if rest:
-            word, pos = _numbered(np.array([len(words[k]) for k in rest]))
             letters = self._letters[np.frombuffer(b"".join([words[k] for k in rest]), np.uint8)]
-            ids = self._query("letters", {"word": word, "pos": pos, "id": letters}, _ENCODE)["ids"].combine_chunks()
-            packed = ids.flatten().to_numpy().astype("<u4").tobytes()
-            ends = np.cumsum(ids.value_lengths().to_numpy()) * 4
-            for k, start, end in zip(rest, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+            ids, counts = self._merge_letters(np.repeat(np.arange(len(rest)), [len(words[k]) for k in rest]), letters)
+            packed, ends = ids.astype("<u4").tobytes(), (np.cumsum(counts) * 4).tolist()
+            for k, start, end in zip(rest, [0, *ends[:-1]], ends, strict=True):
                 out[k] = packed[start:end]
         return out
 
+    def _merge_letters(self, word: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all words and their number in each, from (word, id) of single bytes in order."""
+        words, done = int(word[-1]) + 1, []
+        while len(ids):
+            word, ids, closed = self._step(word, ids)
+            done.append(closed)
+        word, ids = (np.concatenate(column) for column in zip(*done, strict=True))
+        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=words)
+
+    def _step(self, word: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+        """Merge pairs of tokens; what is left of words that had any, and the tokens of the other words.
+
+        A step merges every pair that no other merge can reach any more: its rank is below all at
+        which one of its tokens could go to a neighbour. It also merges the best pair of the word,
+        and every second one in a run of equal tokens, from the left.
+        """
+        place = np.arange(len(ids))
+        inside = _shifted(word, -1) == word
+        pairs = np.flatnonzero(inside) - 1
+        found = self._query("pairs", {"place": pairs, "pair": ids[pairs].astype(np.int64) << 32 | ids[pairs + 1]}, _MEET)
+        at = found["place"].to_numpy()
+        merged, right_lost, left_lost = np.full((3, len(ids)), _NEVER, np.int32)
+        early = np.zeros(len(ids), bool)
+        for column, name in ((merged, "merged"), (right_lost, "right_lost"), (left_lost, "left_lost"), (early, "early")):
+            column[at] = found[name].to_numpy()
+
+        heads = np.flatnonzero(~inside)
+        ranked = merged.astype(np.int64) << 32 | place
+        best = np.repeat(np.minimum.reduceat(ranked, heads), np.diff(heads, append=len(ids)))
+        equal_before = inside & (_shifted(ids, -1) == ids)
+        second = (place - np.maximum.accumulate(np.where(equal_before, 0, place))) % 2 == 1
+        alone = (merged < _shifted(right_lost, _NEVER)) & (merged <= np.append(left_lost[1:], _NEVER))
+        in_run = (merged == best >> 32) & (equal_before | (merged != _shifted(merged, _NEVER))) & ~second
+        taken = (merged != _NEVER) & ((ranked == best) | early & (alone | in_run))
+
+        is_open = best >> 32 != _NEVER
+        left = is_open & ~_shifted(taken, False)
+        return word[left], np.where(taken, merged, ids)[left], (word[~is_open], ids[~is_open])
+
     def _parts(self, text: str) -> Iterator[str]:
         """A long text in parts between which no match of the pattern lies."""
         start = 0
@@ -192,12 +223,16 @@ class BytePairCodec:
             start = seam.end()
         yield text[start:]
 
+    def _words(self, text: str) -> list[str]:
+        rare = not text.isascii() and _RARE.search(text)
+        return (self._split if rare else self._split_common).findall(text)
+
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The packed token ids of each text."""
         out = [[] for _ in texts]
         parts = ((k, part) for k, text in enumerate(texts) for part in self._parts(text))
         for step in _steps(parts, len, STEP_CHARACTERS):
-            split = [(k, self._split.findall(part)) for k, part in step]
+            split = [(k, self._words(part)) for k, part in step]
             known = self._known.values(set(chain.from_iterable(words for _, words in split)))
             for k, words in split:
                 out[k].append(b"".join(map(known.__getitem__, words)))
@@ -213,13 +248,16 @@ class BytePairCodec:
         return [b"".join(texts) for texts in out]
 
     def _spell(self, packed: list[bytes]) -> list[bytes]:
-        ids = np.frombuffer(b"".join(packed), "<u4")
-        lengths = [len(row) // 4 for row in packed]
-        part, pos = _numbered(np.array(lengths))
-        found = self._query("spelled", {"part": part, "pos": pos, "id": ids.astype(np.int32)}, _DECODE)
-        if found["found"].to_pylist() != lengths:
+        ids = pa.array(np.frombuffer(b"".join(packed), "<u4")).dictionary_encode()
+        spelled = {"place": np.arange(len(ids.dictionary)), "id": ids.dictionary}
+        known = self._query("spelled", spelled, _SPELL)["bytes"].cast(pa.large_binary()).combine_chunks()
+        if known.null_count:
             raise ValueError("token ids that the vocabulary does not hold")
-        return found["bytes"].to_pylist()
+        text = known.take(ids.indices)
+        starts = np.append(0, np.cumsum(pc.binary_length(text).to_numpy()))
+        ends = starts[np.cumsum([len(row) // 4 for row in packed])].tolist()
+        whole = (text.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+        return [whole[start:end] for start, end in zip([0, *ends[:-1]], ends, strict=True)]
 
 
 @functools.cache

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -50,6 +51,24 @@ def test_random_words_equal_the_plain_loop(codec, ranks):
         assert codec.encode_all(texts) == [encode_plainly(text, ranks) for text in texts]
 
 
+def test_words_are_split_alike_with_and_without_rare_characters(codec):
+    chosen = random.Random(5)
+    common, rare = [*map(chr, range(0xD800))], [*map(chr, range(0xE000, 0x30000))]
+    for alphabet in (common, common[:0x250], " 's\t\n\x1c\x85\xa0é½²١a1_-", common + rare):
+        for _ in range(20):
+            text = "".join(chosen.choices(alphabet, k=2000))
+            assert codec._words(text) == byte_pairs.regex.findall(byte_pairs.SPLIT_PATTERN, text)
+
+
+def test_new_words_take_less_than_half_the_time_of_the_plain_loop(codec, ranks):
+    text = prose(8, 60_000)
+    begun = time.process_time()
+    found = codec.encode_all([text])
+    merged = time.process_time()
+    assert found == [encode_plainly(text, ranks)]
+    assert merged - begun < (time.process_time() - merged) / 2
+
+
 def test_a_small_vocabulary_in_which_long_tokens_overtake_their_parts(tmp_path):
     # Ranks in random order, so that merged tokens often rank before the tokens they are made of.
     chosen = random.Random(11)
