@@ -200,7 +200,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = LINK_PERCENT) ->
     keys = ["loose", "left", "right"]
     links = dealt.repartition(*keys).sortWithinPartitions(*keys).transform(map_batches, _verify(percent), "a long, b long")
 
-    groups = connected_components(links).select(F.col("id").alias("first_id"), "component")
+    # Kept first: two Python functions in one stage would take two Python workers for each task, each with memory of its own.
+    groups = connected_components(materialize(links)).select(F.col("id").alias("first_id"), "component")
     placed = classes.join(groups, "first_id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "first_id").alias("component")
     )

@@ -60,6 +60,18 @@ def test_large_groups_are_dealt_out_in_blocks(make_documents, rows, monkeypatch)
     assert found_groups(near_duplicate_groups(make_documents(rows))) == expected_groups(rows)
 
 
+def test_links_are_kept_before_they_go_to_python_again(make_documents, rows, monkeypatch):
+    plans = []
+
+    def watched(links):
+        plans.append(links._jdf.queryExecution().toString())
+        return connected_components(links)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", watched)
+    found_groups(near_duplicate_groups(make_documents(rows)))
+    assert len(plans) == 2 and not any("MapInArrow" in plan for plan in plans)
+
+
 def test_one_document_of_each_group_stays(make_documents, rows):
     kept = without_near_duplicates(make_documents([*rows, rows[0], (None, "a b c", None, None)]))
     ids = [r.doc_id for r in kept.collect()]
