@@ -22,11 +22,26 @@ class RecentValues:
 
     def values(self, keys: set) -> dict:
         """A mapping that holds the value of every one of ``keys``; use it before the next call."""
+        self._make_room()
+        # ``difference`` with a dict looks up each key; ``-`` with its keys would walk through all of them.
+        self._add(keys.difference(self._new))
+        return self._new
+
+    def listed(self, keys: list) -> list:
+        """The value of each of ``keys``, which are all different; no value may be ``None``."""
+        self._make_room()
+        values = list(map(self._new.get, keys))
+        places = [place for place, value in enumerate(values) if value is None]
+        self._add({keys[place] for place in places})
+        for place in places:
+            values[place] = self._new[keys[place]]
+        return values
+
+    def _make_room(self) -> None:
         if len(self._new) > self._most:
             self._old, self._new = self._new, {}
-        # ``difference`` with a dict looks up each key; ``-`` with its keys would walk through all of them.
-        missing = keys.difference(self._new)
+
+    def _add(self, missing: set) -> None:
         unknown = list(missing.difference(self._old))
         self._new.update((key, self._old[key]) for key in missing.difference(unknown))
         self._new.update(zip(unknown, self._learn(unknown), strict=True))
-        return self._new

@@ -18,6 +18,7 @@ left behind are in no index.
 
 from __future__ import annotations
 
+import codecs
 import functools
 import itertools
 import os
@@ -36,6 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marketlens.llm.columnar import TextSlice, text_slices
 from marketlens.llm.recent import RecentValues
 from marketlens.llm.storage import map_batches, materialize, new_folder
 
@@ -47,16 +49,26 @@ REMEMBERED_PIECES = 250_000
 _HEAD = struct.Struct("<QI")
 _FOOT = struct.Struct("<I")
 
-#: Between two words that are parted by one space, where the tokenizer never joins text.
-_SEAM = re.compile(r"(?<=\S)(?= \S)")
-_OTHER_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
-_CUT = "\x1e"
+#: Bytes of text that are cut into pieces at once.
+STEP_BYTES = 1 << 21
 
-#: The tokenizer parts a stop from a letter or digit before it, but not from a space or another sign.
-_BOUND_STOP = re.compile(r"[\W_][.,]")
+#: White space as the tokenizer's pattern sees it: single bytes, and the longer characters as three bytes.
+_SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_LONG_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+_LONG_CODES = np.array([int.from_bytes(space.ljust(3, b"\0")) for space in _LONG_SPACES])
+_LONG_FIRSTS = np.isin(np.arange(256), [space[0] for space in _LONG_SPACES])
 
-#: One word, which the tokenizer never cuts before it merges bytes. Others hold digits or signs.
-_WORD = re.compile(r" ?[^\W\d_]+")
+#: Letters and digits of ASCII, and its signs.
+_PLAIN = np.array([chr(c).isalnum() and c < 0x80 for c in range(256)])
+_SIGNS = np.isin(np.arange(256), np.arange(0x21, 0x7F)) & ~_PLAIN
+
+#: Letters that take two bytes, by both bytes as one number.
+_TWO_BYTE_LETTERS = np.isin(np.arange(1 << 16), [int.from_bytes(chr(c).encode()) for c in range(0x80, 0x800) if chr(c).isalpha()])
+
+#: The model writes each byte as a character: visible ones of Latin-1 as they are, the others from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN = [byte for byte in range(0x100) if byte not in _VISIBLE]
+_BYTE_CHARACTERS = "".join(chr(byte if byte in _VISIBLE else 0x100 + _HIDDEN.index(byte)) for byte in range(0x100))
 
 INDEX_COLUMNS = "doc_id long, file string, offset long, length long, n_tokens long"
 
@@ -88,12 +100,53 @@ def unframe(record: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.uint32)
 
 
+def _white(data: np.ndarray) -> np.ndarray:
+    """Whether each byte of UTF-8 text belongs to white space."""
+    white = _SPACES[data]
+    first = np.flatnonzero(_LONG_FIRSTS[data])
+    if len(first):
+        codes = np.append(data, np.zeros(2, np.uint8))[first[:, None] + np.arange(3)].astype(np.int64) @ [1 << 16, 1 << 8, 1]
+        two = data[first] == 0xC2
+        codes[two] &= 0xFFFF00
+        long = np.isin(codes, _LONG_CODES)
+        for k in range(3):
+            white[first[long & ~two if k == 2 else long] + k] = True
+    return white
+
+
+def _piece_starts(part: TextSlice) -> np.ndarray:
+    """Where the pieces of all texts of a slice begin.
+
+    The tokenizer's pattern never matches across these places, and what it finds
+    on either side does not depend on the other: before white space, before and
+    after the last white space ahead of a word (but a space stays with its word),
+    and between a letter or digit and a sign.
+    """
+    data, heads = part.data, part.offsets[:-1]
+    heads = heads[heads < len(data)]
+    white = _white(data)
+    begins = np.zeros(len(data), bool)
+    signs = _SIGNS[data[1:]]
+    begins[1:] = white[1:] & ~white[:-1] | signs & _PLAIN[data[:-1]]
+    after_long = np.flatnonzero(signs & (data[:-1] >= 0x80)) + 1
+    begins[after_long] = _TWO_BYTE_LETTERS[data[after_long - 2].astype(np.int64) << 8 | data[after_long - 1]]
+    resumes = np.append(False, white[:-1] & ~white[1:])
+    resumes[heads] = False
+    last = np.flatnonzero(resumes) - 1
+    last = last[data[last] < 0x80]
+    begins[last] = True
+    begins[last[data[last] != 0x20] + 1] = True
+    begins[heads] = True
+    return np.flatnonzero(begins)
+
+
 class WordwiseTokenizer:
     """The tokenizer of a vocabulary file, remembering the ids of pieces it has seen.
 
-    A byte-level tokenizer never joins text across a single space or line break
-    between two words, so the pieces between such seams can be encoded one by
-    one. Names of special tokens in a text are ordinary text.
+    A tokenizer with the pattern of ``ByteLevel`` never joins two words. So texts
+    are cut into words, signs and white space, and each different piece of many
+    texts is looked up or encoded once. Names of special tokens in a text are
+    ordinary text.
     """
 
     def __init__(self, vocabulary: str):
@@ -110,27 +163,18 @@ class WordwiseTokenizer:
         self._merges_words = self._tokenizer.normalizer is None and all(token.special for token in added)
         self._known = RecentValues(self._encode_pieces, REMEMBERED_PIECES)
 
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        edges = text[:1].isspace() or text[-1:].isspace()
-        if edges or any(run in text for run in ("  ", " \n", "\n ", "\n\n")) or any(space in text for space in _OTHER_SPACES):
-            return _SEAM.split(text)
-        text = text.replace(" ", _CUT + " ").replace("\n", f"{_CUT}\n{_CUT}")
-        if text[0] not in ".," and not _BOUND_STOP.search(text):
-            text = text.replace(".", _CUT + ".").replace(",", _CUT + ",")
-        return text.split(_CUT)
-
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        """The packed ids of each piece. Most are words, and merging their bytes directly takes a third of the time."""
-        words = [self._merges_words and _WORD.fullmatch(piece) is not None for piece in pieces]
-        others = self._encode_lines([piece for piece, word in zip(pieces, words, strict=True) if not word])
-        for piece, word in zip(pieces, words, strict=True):
-            yield self._encode_word(piece) if word else next(others)
-
-    def _encode_word(self, word: str) -> bytes:
-        # The model writes bytes as characters: letters of ASCII as they are, a space as Ġ.
-        parts = [word.replace(" ", "Ġ")] if word.isascii() else [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(word)]
-        return array(self._kind, [token.id for part in parts for token in self._merge(part)]).tobytes()
+    def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """The packed ids of each piece. Most are words or numbers, and merging their bytes directly takes a third of the time."""
+        texts = [piece.decode() for piece in pieces]
+        bare = [text.removeprefix(" ") for text in texts]
+        whole = [self._merges_words and (text.isalpha() or text.isdecimal()) for text in bare]
+        others = self._encode_lines([text for text, one in zip(texts, whole, strict=True) if not one])
+        for piece, one in zip(pieces, whole, strict=True):
+            yield self._encode_word(piece) if one else next(others)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        characters, _ = codecs.charmap_decode(word, "strict", _BYTE_CHARACTERS)
+        return array(self._kind, [token.id for token in self._merge(characters)]).tobytes()
 
     def _encode_lines(self, pieces: list[str]) -> Iterator[bytes]:
         """The packed ids of each piece. Many are encoded as the lines of one text, and its ids cut at the line breaks."""
@@ -151,9 +195,19 @@ class WordwiseTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
-        pieces = [self._pieces(text) if text else [] for text in texts]
-        known = self._known.values(set(itertools.chain.from_iterable(pieces)))
-        return [np.frombuffer(b"".join(map(known.__getitem__, row)), self._kind).astype(np.uint32) for row in pieces]
+        return list(self.encode_column(pa.array(texts, pa.large_string())))
+
+    def encode_column(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text of an Arrow column; null is an empty text."""
+        for part in text_slices(texts, STEP_BYTES):
+            starts = _piece_starts(part)
+            bounds = np.append(starts, len(part.data))
+            pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(part.data)]).dictionary_encode()
+            different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+            packed = pa.array(self._known.listed(different), pa.large_binary()).take(pieces.indices)
+            ids = np.frombuffer(packed.buffers()[2] or b"", self._kind)
+            ends = np.frombuffer(packed.buffers()[1], np.int64)[np.searchsorted(starts, part.offsets)] // ids.itemsize
+            yield from (ids[start:end].astype(np.uint32) for start, end in itertools.pairwise(ends.tolist()))
 
 
 @functools.cache
@@ -176,24 +230,24 @@ def _write(folder: str, vocabulary: str, end_id: int):
         offset, out = 0, None
         try:
             for batch in batches:
-                for at in range(0, batch.num_rows, 256):
-                    part = batch.slice(at, 256)
-                    lengths, tokens = [], []
-                    if out is None:
-                        store.create_dir(root, recursive=True)
-                        out = store.open_output_stream(f"{root}/{name}")
-                    for ids in tokenizer.encode([text or "" for text in part.column(1).to_pylist()]):
-                        record = frame(np.append(ids, np.uint32(end_id)))
-                        out.write(record)
-                        lengths.append(len(record))
-                        tokens.append(len(ids) + 1)
-                    ends = offset + np.cumsum(lengths)
-                    starts = pa.array((ends - lengths).astype(np.int64))
-                    offset = int(ends[-1])
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0), pa.array([name] * part.num_rows), starts, pa.array(lengths, pa.int64()), pa.array(tokens, pa.int64())],
-                        ["doc_id", "file", "offset", "length", "n_tokens"],
-                    )
+                if not batch.num_rows:
+                    continue
+                lengths, tokens = [], []
+                if out is None:
+                    store.create_dir(root, recursive=True)
+                    out = store.open_output_stream(f"{root}/{name}")
+                for ids in tokenizer.encode_column(batch.column(1)):
+                    record = frame(np.append(ids, np.uint32(end_id)))
+                    out.write(record)
+                    lengths.append(len(record))
+                    tokens.append(len(ids) + 1)
+                ends = offset + np.cumsum(lengths)
+                starts = pa.array((ends - lengths).astype(np.int64))
+                offset = int(ends[-1])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([name] * batch.num_rows), starts, pa.array(lengths, pa.int64()), pa.array(tokens, pa.int64())],
+                    ["doc_id", "file", "offset", "length", "n_tokens"],
+                )
         finally:
             if out is not None:
                 out.close()

@@ -1,6 +1,7 @@
 """Token files, personal data, mixing, placement, decontamination and neighbours on small made-up rows."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -53,6 +54,31 @@ def test_new_words_are_merged_without_a_search_for_their_bounds(monkeypatch):
     assert tokenizer.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_words_beside_signs_and_white_space_are_encoded_once(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    plain = tokenizers.Tokenizer.from_file(jobs.vocabulary_path())
+    text = "tree tree, tree) tree;\n\ntree  tree! été: été.\ttree tree\u3000 tree"
+    tokenizer = token_records.WordwiseTokenizer(jobs.vocabulary_path())
+    merged, others = [], []
+    merge, whole_texts = tokenizer._merge, tokenizer._ids
+    monkeypatch.setattr(tokenizer, "_merge", lambda word: merged.append(word) or merge(word))
+    monkeypatch.setattr(tokenizer, "_ids", lambda text: others.append(text) or whole_texts(text))
+    assert tokenizer.encode([text, text])[1].tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sorted(merged) == ["tree", "Ġtree", "ĠÃ©tÃ©"]
+    assert not re.search(r"\w", "".join(others))
+
+
+def test_pieces_give_the_ids_of_whole_texts():
+    tokenizers = pytest.importorskip("tokenizers")
+    plain = tokenizers.Tokenizer.from_file(jobs.vocabulary_path())
+    plain.encode_special_tokens = True
+    signs = [*"   \n\n\t\r\x1c\x85\xa0\u2003\u2028\u3000\u200b", *".,'!-”“", *"abZ019é²ª٣क़の字😀", "'s", "tree", "<|endoftext|>"]
+    chosen = random.Random(5)
+    texts = ["".join(chosen.choices(signs, k=chosen.randint(0, 12))) for _ in range(5000)]
+    found = token_records.WordwiseTokenizer(jobs.vocabulary_path()).encode(texts)
+    assert [ids.tolist() for ids in found] == [code.ids for code in plain.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_damaged_records_are_noticed():
     record = token_records.frame(np.array([1, 70_000, 2], np.uint32))
     assert token_records.unframe(record).tolist() == [1, 70_000, 2]
